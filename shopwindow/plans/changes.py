@@ -392,3 +392,8 @@ def extract_entitled_columns(spark: SparkSession, source, table: str = "customer
     if missing:
         raise ValueError(f"{table} has no column(s) {missing}")
     return df.select(*columns)
+
+
+ADD_RECORD_TS_SQL = "SELECT *, DATE '2020-01-01' AS record_ts FROM customers"
+
+EXTRACT_ENTITLED_COLUMNS_SQL = "SELECT cust_id, country_id, last_update FROM customers"

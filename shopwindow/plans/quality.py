@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwindow.operators import quality as q
+from shopwindow.session import scratch_folder
+from shopwindow.sources.store import TableStore
 from shopwindow.sources.tables import Tables
 
 NOT_NULL_RULES = [
@@ -204,9 +206,11 @@ FROM (SELECT DISTINCT * FROM rental) r
 """
 
 
-def write_rental_feed_validation(spark: SparkSession, source, store, clean_table: str = "rental_clean",
+def write_rental_feed_validation(spark: SparkSession, source, store=None, clean_table: str = "rental_clean",
                                  quarantine_table: str = "rental_quarantine") -> DataFrame:
     """Write passing feed rows to a clean table and failing ones, with reasons, to a quarantine table."""
+    if store is None:
+        store = TableStore(spark, scratch_folder(spark, "rental_feed_validation"))
     checked = rental_feed_validation(spark, source)
     store.overwrite(clean_table, checked.where(F.col("reason").isNull()).drop("reason"))
     store.overwrite(quarantine_table, checked.where(F.col("reason").isNotNull()))

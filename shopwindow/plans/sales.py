@@ -25,6 +25,8 @@ from shopwindow.functions.formatting import (day_name, fixed_decimals, grouped_d
 from shopwindow.functions.numeric import mean_exact, pct_text, round_ratio
 from shopwindow.operators.frames import daily_totals, groups_frame_sum
 from shopwindow.operators.ranking import top_n_per_group
+from shopwindow.session import scratch_folder
+from shopwindow.sources.store import TableStore
 from shopwindow.sources.tables import Tables
 
 DEC28 = "decimal(28,2)"
@@ -458,11 +460,14 @@ FROM sales_fact
 """
 
 
-def write_calendar_dimension(spark: SparkSession, source, store, table: str = "times") -> str:
+def write_calendar_dimension(spark: SparkSession, source, store=None, table: str = "times") -> DataFrame:
     """Write the calendar as a table clustered by time_id (files hold disjoint date ranges)."""
+    if store is None:
+        store = TableStore(spark, scratch_folder(spark, "calendar_dimension"))
     calendar = calendar_dimension(spark, source)
-    return store.overwrite(table, calendar.repartitionByRange(
+    store.overwrite(table, calendar.repartitionByRange(
         max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8), "time_id").sortWithinPartitions("time_id"))
+    return store.read(table)
 
 
 def approx_distinct_customers(spark: SparkSession, source, relative_error: float = 0.01) -> DataFrame:

@@ -31,3 +31,12 @@ def film_term_vectors(spark: SparkSession, source) -> DataFrame:
     film = Tables.of(spark, source).film
     text = F.concat(F.coalesce(F.col("title"), F.lit("")), F.lit(" "), F.coalesce(F.col("description"), F.lit("")))
     return term_vectors(film, "film_id", text)
+
+
+FILM_TERM_VECTORS_SQL = r"""
+WITH t AS (SELECT film_id, regexp_extract_all(coalesce(title, '') || ' ' || coalesce(description, ''), '[\p{L}\p{Nd}]+') AS toks FROM film),
+u AS (SELECT film_id, unnest(toks) AS tok, generate_subscripts(toks, 1) AS pos FROM t)
+SELECT film_id, lower(tok) AS term, list_sort(list(CAST(pos AS INTEGER))) AS positions FROM u
+WHERE lower(tok) NOT IN ('a', 'an', 'and', 'the', 'of', 'to', 'in', 'on', 'with', 'for', 'is')
+GROUP BY 1, 2
+"""
