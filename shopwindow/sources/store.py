@@ -5,8 +5,9 @@ Each table lives in ``<root>/<table>/<version>/`` and a one-line pointer file
 folder and the pointer moves only after Spark has committed every file, so a reader never sees
 a half-written table and a failed or repeated run leaves the published version untouched.
 
-Old versions are removed only when this store object wrote them itself during this run;
-versions it did not write stay for the owner's retention policy.
+Publishing never deletes the previous version, so a reader that already resolved it keeps
+working.  ``vacuum`` removes old versions, and only those this store object wrote itself
+during this run; versions it did not write stay for the owner's retention policy.
 """
 
 from __future__ import annotations
@@ -64,17 +65,23 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        previous = self._pointer(name)
         self._written.add(path)
         fs.write_text_atomic(self.spark, f"{self.root}/{name}/{POINTER}",
                              version + ";" + ",".join(partition_by or []))
-        if previous is not None:
-            old = f"{self.root}/{name}/{previous[0]}"
-            if old in self._written:
-                fs.delete_tree(self.spark, old)
-                self._written.discard(old)
         return path
 
+    def vacuum(self, name: str) -> list[str]:
+        """Delete this run's superseded versions of a table; returns the removed paths."""
+        current = self.path(name)
+        removed = []
+        for version in self.versions(name):
+            path = f"{self.root}/{name}/{version}"
+            if path != current and path in self._written:
+                fs.delete_tree(self.spark, path)
+                self._written.discard(path)
+                removed.append(path)
+        return removed
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to the published version; Spark's commit makes the new files visible at once."""
         if not self.exists(name):
@@ -95,7 +102,12 @@ class TableStore:
          .partitionBy(*partition_by).parquet(self.path(name)))
 
     def truncate(self, name: str) -> str:
-        """Publish an empty version with the same columns, types, order and partitioning."""
+        """Publish an empty version with the same columns, types, order and partitioning.
+
+        The old data files are then removed when this store wrote them in this run.
+        """
         current = self.read(name)
         empty = self.spark.createDataFrame([], current.schema)
-        return self.overwrite(name, empty.coalesce(1), self.partition_columns(name) or None)
+        path = self.overwrite(name, empty.coalesce(1), self.partition_columns(name) or None)
+        self.vacuum(name)
+        return path
