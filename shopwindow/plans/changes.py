@@ -48,8 +48,8 @@ SALE_REASONS = ["unknown_product", "unknown_channel", "unknown_customer", "missi
 def validate_sales(t: Tables) -> DataFrame:
     """Every raw sale line (copies kept) with the first failing reason, NULL when valid."""
     raw = t.sales_fact
-    products = F.broadcast(t.products.select("prod_id").distinct().withColumn("_prod_ok", F.lit(True)))
-    channels = F.broadcast(t.channels.select("channel_id").distinct().withColumn("_chan_ok", F.lit(True)))
+    products = (t.dimension("products").select("prod_id").distinct().withColumn("_prod_ok", F.lit(True)))
+    channels = (t.dimension("channels").select("channel_id").distinct().withColumn("_chan_ok", F.lit(True)))
     flagged = (raw.join(products, "prod_id", "left").join(channels, "channel_id", "left"))
     flagged = flag_membership(flagged, t.customers, "cust_id", "cust_id", "_cust_ok")
     reason = first_failure([

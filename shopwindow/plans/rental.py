@@ -87,7 +87,7 @@ WHERE p.payment_date > TIMESTAMP '2017-03-31 00:00:00' GROUP BY 1
 def top_actors(spark: SparkSession, source, after_year: int = 2015, k: int = 5) -> DataFrame:
     """The k actors credited in the most distinct films released after ``after_year``."""
     t = Tables.of(spark, source)
-    recent = F.broadcast(t.film.where(F.col("release_year") > after_year).select("film_id"))
+    recent = (t.dimension("film").where(F.col("release_year") > after_year).select("film_id"))
     counts = (t.film_actor.join(recent, "film_id", "left_semi")
               .groupBy("actor_id")
               .agg(F.min("actor_first_name").alias("first_name"), F.min("actor_last_name").alias("last_name"),
@@ -151,7 +151,7 @@ def most_rented_films(spark: SparkSession, source, k: int = 5) -> DataFrame:
     per_copy = current_rentals(t).groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n"))
     per_film = (per_copy.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
                 .groupBy("film_id").agg(F.sum("n").alias("num_of_rentals"))
-                .join(F.broadcast(t.film.select("film_id", "title", "rating")), "film_id"))
+                .join((t.dimension("film").select("film_id", "title", "rating")), "film_id"))
     return top_k(per_film, [F.col("num_of_rentals").desc(), F.col("film_id")], k).select(
         "film_id", "title", "rating", F.col("num_of_rentals").cast("bigint").alias("num_of_rentals"))
 
@@ -167,7 +167,7 @@ GROUP BY 1, 2, 3 ORDER BY num_of_rentals DESC, f.film_id LIMIT 5
 def longest_career_gap(spark: SparkSession, source) -> DataFrame:
     """Actors whose largest gap between consecutive release years equals the overall largest."""
     t = Tables.of(spark, source)
-    dated = F.broadcast(t.film.where(F.col("release_year").isNotNull()).select("film_id", "release_year"))
+    dated = (t.dimension("film").where(F.col("release_year").isNotNull()).select("film_id", "release_year"))
     credits = t.film_actor.dropDuplicates(["actor_id", "film_id"]).join(dated, "film_id")
     gap = F.col("release_year") - F.lag("release_year").over(Window.partitionBy("actor_id").orderBy("release_year"))
     per_actor = (credits.withColumn("gap", gap)
@@ -274,7 +274,7 @@ def _category_of_paid_rentals(t: Tables, per_rental: DataFrame) -> DataFrame:
     rentals = current_rentals(t, only=per_rental).select("rental_id", "inventory_id")
     per_copy = per_rental.join(rentals, "rental_id").groupBy("inventory_id").agg(
         *[F.sum(c).alias(c) for c in per_rental.columns if c != "rental_id"])
-    films = F.broadcast(t.film.where(F.col("category_name").isNotNull()).select("film_id", "category_name"))
+    films = (t.dimension("film").where(F.col("category_name").isNotNull()).select("film_id", "category_name"))
     return per_copy.join(t.inventory.select("inventory_id", "film_id"), "inventory_id").join(films, "film_id")
 
 
@@ -346,13 +346,13 @@ def top_films_by_country(spark: SparkSession, source, countries: Sequence[str] |
     if countries is None or isinstance(countries, str) or len(list(countries)) == 0:
         raise ValueError("countries must be a non-empty list of country names")
     t = Tables.of(spark, source)
-    chosen = F.broadcast(t.countries.where(F.col("country_name").isin(list(countries)))
+    chosen = (t.dimension("countries").where(F.col("country_name").isin(list(countries)))
                          .select("country_id", F.col("country_name").alias("country")))
     customers = t.customers.select(F.col("cust_id").alias("customer_id"), "country_id").join(chosen, "country_id")
     # customer 1 alone holds ~5% of rentals: collapse to (customer, copy) counts before joining
     per_copy = (current_rentals(t).groupBy("customer_id", "inventory_id").agg(F.count(F.lit(1)).alias("n"))
                 .join(customers.select("customer_id", "country"), "customer_id"))
-    films = F.broadcast(t.film.select("film_id", "title", "rating", F.col("language_name").alias("language"),
+    films = (t.dimension("film").select("film_id", "title", "rating", F.col("language_name").alias("language"),
                                       "length", "release_year"))
     counts = (per_copy.join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
               .groupBy("country", "film_id").agg(F.sum("n").cast("bigint").alias("num_of_rentals"))
@@ -377,7 +377,7 @@ WHERE c.num_of_rentals = (SELECT MAX(num_of_rentals) FROM c c2 WHERE c2.country
 def open_rentals_by_title(spark: SparkSession, source, pattern: str = "%") -> DataFrame:
     """Open rentals whose film title matches a LIKE pattern (any case), numbered newest first."""
     t = Tables.of(spark, source)
-    films = F.broadcast(t.film.where(F.col("title").ilike(pattern))
+    films = (t.dimension("film").where(F.col("title").ilike(pattern))
                         .select("film_id", "title", F.col("language_name").alias("language")))
     rows = (_open_rentals(t).select("rental_id", "inventory_id", "customer_id", "rental_date")
             .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
@@ -472,7 +472,7 @@ FROM cur r JOIN inventory i ON i.inventory_id = r.inventory_id WHERE r.return_da
 
 # -- fees and balances ----------------------------------------------------------------------
 def _rentals_with_terms(t: Tables, as_of) -> DataFrame:
-    films = F.broadcast(t.film.select("film_id", "rental_rate", "rental_duration", "replacement_cost"))
+    films = (t.dimension("film").select("film_id", "rental_rate", "rental_duration", "replacement_cost"))
     return (current_rentals(t).where(F.col("rental_date") <= ts_literal(as_of))
             .select("rental_id", "customer_id", "inventory_id", "rental_date", "return_date")
             .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
@@ -577,7 +577,7 @@ FROM p JOIN customers c ON c.cust_id = p.customer_id WHERE p.purchases >= 7 AND
 def film_actor_list(spark: SparkSession, source) -> DataFrame:
     """Each film's distinct actors as one text value, 'first last' joined by ', ' in actor_id order."""
     t = Tables.of(spark, source)
-    films = F.broadcast(t.film.select("film_id", "title"))
+    films = (t.dimension("film").select("film_id", "title"))
     credits = (t.film_actor.dropDuplicates(["film_id", "actor_id"]).join(films.select("film_id"), "film_id", "left_semi")
                .select("film_id", F.struct("actor_id", F.concat_ws(" ", "actor_first_name", "actor_last_name")
                                            .alias("name")).alias("a")))

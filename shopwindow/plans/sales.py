@@ -34,11 +34,11 @@ DEC28 = "decimal(28,2)"
 
 def _customer_regions(t: Tables, regions: Sequence[str] | None = None) -> DataFrame:
     """(cust_id, country_region) for customers whose country is known (and region listed)."""
-    countries = t.countries.select("country_id", "country_region")
+    countries = t.dimension("countries").select("country_id", "country_region")
     if regions is not None:
         countries = countries.where(F.col("country_region").isin(list(regions)))
     return (t.customers.select("cust_id", "country_id")
-            .join(F.broadcast(countries), "country_id").select("cust_id", "country_region"))
+            .join(countries, "country_id").select("cust_id", "country_region"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -49,14 +49,16 @@ def top_customers_per_channel(spark: SparkSession, source, n: int = 5) -> DataFr
     is of the whole channel, rounded half away from zero to 4 decimals, as text with '%'.
     """
     t = Tables.of(spark, source)
-    channels = F.broadcast(t.channels.select("channel_id", "channel_desc"))
+    channels = (t.dimension("channels").select("channel_id", "channel_desc"))
     per_customer = (t.sales_fact.select("channel_id", "cust_id", "amount_sold")
                     .join(channels.select("channel_id"), "channel_id", "left_semi")
                     .groupBy("channel_id", "cust_id").agg(F.sum("amount_sold").alias("total_sales"))
-                    .join(t.customers.select("cust_id"), "cust_id", "left_semi"))
+                    .join(t.customers.select("cust_id"), "cust_id", "left_semi")
+                    .where(F.col("total_sales").isNotNull()))
+    # Both branches start from the same plan, so the fact table is scanned and shuffled once
+    # and the second branch reuses that exchange.  (NULL totals add nothing to a sum.)
     channel_totals = per_customer.groupBy("channel_id").agg(F.sum("total_sales").alias("channel_total"))
-    top = top_n_per_group(per_customer.where(F.col("total_sales").isNotNull()), ["channel_id"],
-                          [F.col("total_sales").desc()], n, "dense_rank")
+    top = top_n_per_group(per_customer, ["channel_id"], [F.col("total_sales").desc()], n, "dense_rank")
     return (top.join(channel_totals, "channel_id").join(channels, "channel_id")
             .join(t.customers.select("cust_id", "cust_last_name", "cust_first_name"), "cust_id")
             .select("channel_desc", "cust_id", "cust_last_name", "cust_first_name",
@@ -91,7 +93,7 @@ def product_quarter_pivot(spark: SparkSession, source, region: str = "Asia", yea
     """Sales per product name in one region, year and category, by calendar quarter."""
     t = Tables.of(spark, source)
     lo, hi = year_bounds(year)
-    products = F.broadcast(t.products.where(F.col("prod_category") == category).select("prod_id", "prod_name"))
+    products = (t.dimension("products").where(F.col("prod_category") == category).select("prod_id", "prod_name"))
     per_customer = (t.sales_fact.where(in_range(F.col("time_id"), lo, hi))
                     .select("prod_id", "cust_id", "time_id", "amount_sold")
                     .join(products, "prod_id")
@@ -126,7 +128,7 @@ def persistent_top_customers(spark: SparkSession, source, n: int = 300,
     """Customers ranked (with gaps) in the top n of the same channel in every listed year."""
     t = Tables.of(spark, source)
     years = sorted(set(int(y) for y in years))
-    channels = F.broadcast(t.channels.select("channel_id", "channel_desc"))
+    channels = (t.dimension("channels").select("channel_id", "channel_desc"))
     per_year = (t.sales_fact.where(in_years(F.col("time_id"), years))
                 .select("channel_id", "cust_id", "time_id", "amount_sold")
                 .join(channels.select("channel_id"), "channel_id", "left_semi")
@@ -171,7 +173,7 @@ def monthly_region_pivot(spark: SparkSession, source, year: int = 2000,
     t = Tables.of(spark, source)
     spans = [month_bounds(year, m) for m in sorted(set(months))]
     in_months = reduce(lambda a, b: a | b, [in_range(F.col("time_id"), lo, hi) for lo, hi in spans])
-    products = F.broadcast(t.products.select("prod_id", "prod_category"))
+    products = (t.dimension("products").select("prod_id", "prod_category"))
     per_customer = (t.sales_fact.where(in_months).select("prod_id", "cust_id", "time_id", "amount_sold")
                     .join(products, "prod_id")
                     .groupBy("cust_id", month_label(F.col("time_id")).alias("calendar_month"), "prod_category")
@@ -207,7 +209,7 @@ def channel_share_change(spark: SparkSession, source, first_year: int = 1999, la
                     .groupBy("cust_id", "channel_id", F.year("time_id").alias("calendar_year"))
                     .agg(F.sum("amount_sold").alias("amount")))
     grouped = (per_customer.join(_customer_regions(t, list(regions)), "cust_id")
-               .join(F.broadcast(t.channels.select("channel_id", "channel_desc")), "channel_id")
+               .join((t.dimension("channels").select("channel_id", "channel_desc")), "channel_id")
                .groupBy("country_region", "calendar_year", "channel_id", "channel_desc")
                .agg(F.sum("amount").alias("amount_sold")))
     total = F.sum("amount_sold").over(Window.partitionBy("country_region", "calendar_year"))
@@ -338,7 +340,7 @@ def channel_region_share(spark: SparkSession, source) -> DataFrame:
     """Quantity sold per channel and customer region, with its share of the channel, as text."""
     t = Tables.of(spark, source)
     per_customer = (t.sales_fact.groupBy("channel_id", "cust_id").agg(F.sum("quantity_sold").alias("qty"))
-                    .join(F.broadcast(t.channels.select("channel_id", "channel_desc")), "channel_id"))
+                    .join((t.dimension("channels").select("channel_id", "channel_desc")), "channel_id"))
     grouped = (per_customer.join(_customer_regions(t), "cust_id")
                .groupBy("channel_desc", "country_region").agg(F.sum("qty").alias("qty")))
     total = F.sum("qty").over(Window.partitionBy("channel_desc"))
@@ -369,7 +371,7 @@ def consistent_growth(spark: SparkSession, source, first_year: int = 1999, last_
     """
     t = Tables.of(spark, source)
     lo, hi = dt.date(first_year - 1, 1, 1), dt.date(last_year + 1, 1, 1)
-    products = F.broadcast(t.products.where(F.col("prod_subcategory").isNotNull())
+    products = (t.dimension("products").where(F.col("prod_subcategory").isNotNull())
                            .select("prod_id", "prod_subcategory"))
     yearly = (t.sales_fact.where(in_range(F.col("time_id"), lo, hi))
               .groupBy("prod_id", F.year("time_id").alias("y")).agg(F.sum("amount_sold").alias("a"))
@@ -402,9 +404,9 @@ def quarter_vs_first_quarter(spark: SparkSession, source, years: Sequence[int] =
                              channels: Sequence[str] = ("Reseller", "Web")) -> DataFrame:
     """Quarterly sales per category, % change from the first quarter present, running total."""
     t = Tables.of(spark, source)
-    products = F.broadcast(t.products.where(F.col("prod_category").isin(list(categories)))
+    products = (t.dimension("products").where(F.col("prod_category").isin(list(categories)))
                            .select("prod_id", "prod_category"))
-    chosen = F.broadcast(t.channels.where(F.col("channel_desc").isin(list(channels))).select("channel_id"))
+    chosen = (t.dimension("channels").where(F.col("channel_desc").isin(list(channels))).select("channel_id"))
     grouped = (t.sales_fact.where(in_years(F.col("time_id"), years))
                .select("prod_id", "channel_id", "time_id", "amount_sold")
                .join(chosen, "channel_id", "left_semi").join(products, "prod_id")
@@ -479,6 +481,6 @@ def approx_distinct_customers(spark: SparkSession, source, relative_error: float
     """
     t = Tables.of(spark, source)
     return (t.sales_fact.select("channel_id", "cust_id", "time_id")
-            .join(F.broadcast(t.channels.select("channel_id", "channel_desc")), "channel_id")
+            .join((t.dimension("channels").select("channel_id", "channel_desc")), "channel_id")
             .groupBy("channel_desc", F.year("time_id").alias("sales_year"))
             .agg(F.approx_count_distinct("cust_id", relative_error).cast("bigint").alias("distinct_customers")))

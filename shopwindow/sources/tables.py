@@ -45,9 +45,13 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     return reader.parquet(path)
 
 
-def bounded(df: DataFrame, name: str) -> DataFrame:
-    """Mark a dimension with a stated row bound for broadcast; others are left to the planner."""
-    return F.broadcast(df) if name in BOUNDED_ROWS else df
+# Largest on-disk size of a dimension the library broadcasts; set the key to change it.
+MAX_BROADCAST_BYTES_KEY = "spark.shopwindow.broadcast.maxFileBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_BYTES_KEY, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
 class Tables:
@@ -62,6 +66,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._small: dict[str, bool] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: "str | Mapping[str, DataFrame] | Tables") -> "Tables":
@@ -78,7 +83,24 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def dimension(self, name: str) -> DataFrame:
+        """The table, hinted for broadcast only when two checks prove it small.
+
+        The table must have a stated row bound (``BOUNDED_ROWS``) and its files must total at
+        most ``max_broadcast_bytes`` on disk; the second check reads only file metadata.  Any
+        other table, and any table given as a DataFrame, is left to the planner: a sort-merge
+        join, which adaptive execution still turns into a broadcast when it measures the side
+        as small at run time.  A filter or projection applied after the hint keeps it.
+        """
+        df = self[name]
+        if name not in BOUNDED_ROWS or self.root is None:
+            return df
+        if name not in self._small:
+            path = table_path(self.spark, self.root, name)
+            self._small[name] = fs.total_bytes(self.spark, path) <= max_broadcast_bytes(self.spark)
+        return F.broadcast(df) if self._small[name] else df
+
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "root"):
+        if name.startswith("_") or name in ("spark", "root", "dimension"):
             raise AttributeError(name)
         return self[name]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwindow.sources.store import TableStore
-from shopwindow.sources.tables import read_table, read_table_stream
+from shopwindow.sources.tables import Tables, read_table_stream
 from shopwindow.streaming.common import default_locations, drop_staging, run_stream, stage, touched_values
 
 KEYS = ["time_id", "channel_desc"]
@@ -39,7 +39,7 @@ def upsert_totals(store: TableStore, batch: DataFrame, epoch: int, table: str) -
 def start_sales_daily_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                              table: str = "sales_daily", max_files_per_trigger: int | None = None,
                              available_now: bool = True):
-    channels = F.broadcast(read_table(spark, source, "channels").select("channel_id", "channel_desc"))
+    channels = Tables(spark, source).dimension("channels").select("channel_id", "channel_desc")
     lines = read_table_stream(spark, source, "sales_fact", max_files_per_trigger)
     totals = (lines.join(channels, "channel_id", "left")
               .groupBy("time_id", "channel_desc")
