@@ -547,6 +547,56 @@ FROM customers c LEFT JOIN fe ON fe.customer_id = c.cust_id LEFT JOIN pa ON pa.c
 """
 
 
+def overdue_rentals(spark: SparkSession, source, as_of, late_fee_per_day: float = 1.00) -> DataFrame:
+    """Rentals still out at ``as_of`` and past their due date, with the days overdue and fees owed.
+
+    The due date is the rental date plus the film's rental duration in days.  Lateness uses the
+    same rule as ``customer_balance``: one ``late_fee_per_day`` per whole 24 hours held beyond
+    the duration, held time running from the rental date to ``as_of``; ``replacement_due``
+    marks copies held more than twice the duration, which ``replacement_fees`` charges in full.
+    One row per overdue rental (its current version), newest debt first within each store.
+    """
+    t = Tables.of(spark, source)
+    cutoff = ts_literal(as_of)
+    out = (current_rentals(t).where((F.col("rental_date") <= cutoff)
+                                    & (F.col("return_date").isNull() | (F.col("return_date") > cutoff)))
+           .select("rental_id", "customer_id", "inventory_id", "rental_date"))
+    films = t.dimension("film").select("film_id", "title", "rental_duration")
+    held = micros_between(F.col("rental_date"), cutoff)
+    allowed = F.col("rental_duration").cast("bigint") * F.lit(DAY_MICROS)
+    days = F.floor((held - allowed) / F.lit(DAY_MICROS))
+    overdue = (out.join(t.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+               .join(films, "film_id")
+               .where(held > allowed))
+    return (overdue.join(_customer_names(t), "customer_id", "left")
+            .select("store_id", "customer_id",
+                    F.concat_ws(" ", "first_name", "last_name").alias("customer_name"),
+                    "rental_id", "film_id", "title", "rental_date",
+                    (F.col("rental_date") + F.make_dt_interval(days=F.col("rental_duration"))).alias("due_date"),
+                    days.cast("bigint").alias("days_overdue"),
+                    (days.cast("decimal(20,0)") * F.lit(late_fee_per_day).cast("decimal(18,2)")).cast(DEC28)
+                    .alias("late_fee"),
+                    (held > allowed * 2).alias("replacement_due"))
+            .orderBy("store_id", F.col("days_overdue").desc(), "rental_id"))
+
+
+OVERDUE_RENTALS_SQL = f"""
+WITH {CURRENT_RENTALS_CTE},
+x AS (SELECT i.store_id, r.customer_id, r.rental_id, f.film_id, f.title, r.rental_date, f.rental_duration AS d,
+        epoch_us(TIMESTAMP '2018-01-01 00:00:00') - epoch_us(r.rental_date) AS held
+      FROM cur r JOIN inventory i ON i.inventory_id = r.inventory_id JOIN film f ON f.film_id = i.film_id
+      WHERE r.rental_date <= TIMESTAMP '2018-01-01 00:00:00'
+        AND (r.return_date IS NULL OR r.return_date > TIMESTAMP '2018-01-01 00:00:00'))
+SELECT x.store_id, x.customer_id, concat_ws(' ', c.cust_first_name, c.cust_last_name) AS customer_name,
+  x.rental_id, x.film_id, x.title, x.rental_date, x.rental_date + x.d * INTERVAL 1 DAY AS due_date,
+  (x.held - x.d * 86400000000) // 86400000000 AS days_overdue,
+  CAST((x.held - x.d * 86400000000) // 86400000000 AS DECIMAL(28,2)) AS late_fee,
+  x.held > x.d * 2 * 86400000000 AS replacement_due
+FROM x LEFT JOIN customers c ON c.cust_id = x.customer_id
+WHERE x.held > x.d * 86400000000
+"""
+
+
 def rewards_report(spark: SparkSession, source, as_of=None, min_monthly_purchases: int = 7,
                    min_dollar_amount_purchased: float = 20.00) -> DataFrame:
     """Customers who met a purchase count and a spend in the calendar month three months before ``as_of``."""

@@ -126,3 +126,37 @@ def test_stock_functions_partition_inventory(spark, sf01):
 def test_dates_only_reach_scan_as_ranges(spark, sf01):
     plan = rental.top_staff_by_revenue(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(payment_date), GreaterThanOrEqual(payment_date" in plan
+
+
+def test_overdue_rentals_boundaries(spark):
+    """Duration 3 days, as of 2018-01-10 00:00: due dates before, at and after the cutoff."""
+    as_of = "2018-01-10 00:00:00"
+
+    def rent(rid, rented, returned=None, updated=None, inventory=1):
+        return {"rental_id": rid, "rental_date": ts(rented), "inventory_id": inventory, "customer_id": 1,
+                "return_date": None if returned is None else ts(returned), "staff_id": 1,
+                "last_update": ts(updated or rented)}
+
+    rows = [
+        rent(1, "2018-01-06 12:00:00"),                          # due 01-09 12:00: half a day late -> 0 whole days
+        rent(2, "2018-01-07 00:00:00"),                          # due exactly at the cutoff: not overdue
+        rent(3, "2018-01-04 00:00:00"),                          # 3 days late, 6 held: not over twice the duration
+        rent(4, "2018-01-03 00:00:00"),                          # 7 held: replacement due
+        rent(5, "2018-01-01 00:00:00", "2018-01-05 00:00:00"),   # returned (late) before the cutoff
+        rent(6, "2018-01-01 00:00:00", "2018-01-12 00:00:00"),   # returned after the cutoff: still out then, 9 held
+        rent(7, "2018-01-11 00:00:00"),                          # rented after the cutoff
+        rent(8, "2018-01-01 00:00:00"),                          # opening version of a rental ...
+        rent(8, "2018-01-01 00:00:00", "2018-01-02 00:00:00", "2018-01-02 00:00:00"),  # ... since returned
+        rent(9, "2018-01-05 00:00:00", inventory=2),             # copy of a film with no inventory row
+    ]
+    tables = {"rental": frame(spark, "rental", rows + [rows[2]]),   # an exact copy of rental 3
+              "inventory": frame(spark, "inventory", [{"inventory_id": 1, "film_id": 1, "store_id": 7,
+                                                       "last_update": ts("2018-01-01 00:00:00")}]),
+              "film": frame(spark, "film", [_film(1, duration=3)]),
+              "customers": frame(spark, "customers", [_customer(1)])}
+    out = rental.overdue_rentals(spark, tables, as_of=as_of).collect()
+    got = [(r.rental_id, r.days_overdue, r.late_fee, r.replacement_due) for r in out]
+    assert got == [(6, 6, money(6), True), (4, 4, money(4), True), (3, 3, money(3), False), (1, 0, money(0), False)]
+    assert {r.store_id for r in out} == {7}
+    assert out[0].due_date == ts("2018-01-04 00:00:00")
+    assert out[0].customer_name == "Ann Lee"
