@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shopwindow.functions.dates import (as_date, as_timestamp, in_range, micros_between, month_bounds,
                                         quarter_bounds, ts_literal, year_bounds)
+from shopwindow.functions.numeric import round_ratio
 from shopwindow.operators.changefeed import current_state
 from shopwindow.operators.numbering import global_row_number
 from shopwindow.operators.ranking import global_max_rows, max_with_ties, top_k
@@ -597,6 +598,73 @@ WHERE x.held > x.d * 86400000000
 """
 
 
+def category_store_share(spark: SparkSession, source) -> DataFrame:
+    """Each film category's share of a store's rentals and payment revenue, per calendar quarter.
+
+    Rentals are counted once per rental (its current version) in the quarter of the rental
+    date, credited to the store holding the copy; revenue is the payments for those rentals in
+    the quarter of the payment date, credited the same way.  Shares are percentages of the
+    store's quarter, rounded half away from zero to 2 places (NULL when the store's quarter
+    total is 0).  Films without a category form their own NULL group.
+
+    Both measures are summed per copy and quarter before the copies are joined to their store
+    and film, so the joins see one row per copy and quarter whatever the rental volume.
+    """
+    t = Tables.of(spark, source)
+    rentals = (current_rentals(t)
+               .groupBy("inventory_id", F.year("rental_date").alias("year"), F.quarter("rental_date").alias("quarter"))
+               .agg(F.count(F.lit(1)).alias("rentals"), F.lit(None).cast("decimal(28,2)").alias("revenue")))
+    paid = (t.payment.where(F.col("rental_id").isNotNull())
+            .groupBy("rental_id", F.year("payment_date").alias("year"), F.quarter("payment_date").alias("quarter"))
+            .agg(F.sum("amount").alias("revenue")))
+    copies = current_rentals(t, only=paid).select("rental_id", "inventory_id")
+    revenue = (paid.join(copies, "rental_id").groupBy("inventory_id", "year", "quarter")
+               .agg(F.lit(0).cast("bigint").alias("rentals"), F.sum("revenue").cast("decimal(28,2)").alias("revenue")))
+    films = t.dimension("film").select("film_id", "category_name")
+    keys = ["store_id", "year", "quarter", "category_name"]
+    per_category = (rentals.unionByName(revenue)
+                    .join(t.inventory.select("inventory_id", "store_id", "film_id"), "inventory_id")
+                    .join(films, "film_id")
+                    .groupBy(*keys)
+                    .agg(F.sum("rentals").cast("bigint").alias("rentals"),
+                         F.coalesce(F.sum("revenue"), F.lit(0)).cast(DEC28).alias("revenue")))
+    store_quarter = Window.partitionBy("store_id", "year", "quarter")
+    return (per_category
+            .withColumn("_rentals_all", F.sum("rentals").over(store_quarter))
+            .withColumn("_revenue_all", F.sum("revenue").over(store_quarter))
+            .select(*keys, "rentals",
+                    round_ratio(F.col("rentals"), F.col("_rentals_all"), 2, 0, 0, times=100).alias("rental_pct"),
+                    "revenue",
+                    round_ratio(F.col("revenue"), F.col("_revenue_all"), 2, 2, 2, times=100).alias("revenue_pct"))
+            .orderBy("store_id", "year", "quarter", F.col("revenue").desc(), "category_name"))
+
+
+CATEGORY_STORE_SHARE_SQL = f"""
+WITH {CURRENT_RENTALS_CTE},
+r AS (SELECT inventory_id, year(rental_date) AS year, quarter(rental_date) AS quarter,
+             COUNT(*) AS rentals, CAST(NULL AS DECIMAL(28,2)) AS revenue
+      FROM cur GROUP BY 1, 2, 3),
+v AS (SELECT c.inventory_id, year(p.payment_date) AS year, quarter(p.payment_date) AS quarter,
+             0 AS rentals, SUM(p.amount) AS revenue
+      FROM payment p JOIN cur c ON c.rental_id = p.rental_id GROUP BY 1, 2, 3),
+g AS (SELECT i.store_id, u.year, u.quarter, f.category_name,
+             SUM(u.rentals) AS rentals, CAST(COALESCE(SUM(u.revenue), 0) AS DECIMAL(28,2)) AS revenue
+      FROM (SELECT * FROM r UNION ALL SELECT * FROM v) u
+      JOIN inventory i ON i.inventory_id = u.inventory_id JOIN film f ON f.film_id = i.film_id
+      GROUP BY 1, 2, 3, 4),
+w AS (SELECT *, SUM(rentals) OVER (PARTITION BY store_id, year, quarter) AS ra,
+             SUM(revenue) OVER (PARTITION BY store_id, year, quarter) AS va FROM g)
+SELECT store_id, year, quarter, category_name, CAST(rentals AS BIGINT) AS rentals,
+  CASE WHEN ra <> 0 THEN CAST((2 * CAST(rentals AS HUGEINT) * 10000 + ra) // (2 * ra) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) END
+    AS rental_pct,
+  revenue,
+  CASE WHEN va <> 0 THEN sign(revenue) * sign(va) *
+    CAST((2 * CAST(abs(revenue) * 100 AS HUGEINT) * 10000 + CAST(abs(va) * 100 AS HUGEINT))
+         // (2 * CAST(abs(va) * 100 AS HUGEINT)) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) END AS revenue_pct
+FROM w
+"""
+
+
 def rewards_report(spark: SparkSession, source, as_of=None, min_monthly_purchases: int = 7,
                    min_dollar_amount_purchased: float = 20.00) -> DataFrame:
     """Customers who met a purchase count and a spend in the calendar month three months before ``as_of``."""

@@ -160,3 +160,40 @@ def test_overdue_rentals_boundaries(spark):
     assert {r.store_id for r in out} == {7}
     assert out[0].due_date == ts("2018-01-04 00:00:00")
     assert out[0].customer_name == "Ann Lee"
+
+
+def test_category_store_share_quarters_and_rounding(spark):
+    """Store 7, three categories; one payment lands a quarter after its rental."""
+    def rent(rid, inventory, day, updated=None, returned=None):
+        return {"rental_id": rid, "rental_date": ts(day), "inventory_id": inventory, "customer_id": 1,
+                "return_date": None if returned is None else ts(returned), "staff_id": 1,
+                "last_update": ts(updated or day)}
+
+    def pay(pid, rid, amount, day):
+        return {"payment_id": pid, "customer_id": 1, "staff_id": 1, "rental_id": rid, "amount": money(amount),
+                "payment_date": ts(day)}
+
+    films = [_film(1, category="Drama"), _film(2, category="Comedy"), _film(3, category=None)]
+    inventory = [{"inventory_id": i, "film_id": i, "store_id": 7, "last_update": ts("2018-01-01 00:00:00")}
+                 for i in (1, 2, 3)]
+    rentals = [rent(1, 1, "2018-01-05 00:00:00"),
+               rent(1, 1, "2018-01-05 00:00:00", "2018-01-07 00:00:00", "2018-01-07 00:00:00"),  # later version
+               rent(2, 2, "2018-02-05 00:00:00"),
+               rent(3, 3, "2018-03-30 00:00:00")]
+    payments = [pay(1, 1, "1.00", "2018-01-07 00:00:00"),
+                pay(2, 2, "2.00", "2018-02-06 00:00:00"),
+                pay(3, 3, "0.50", "2018-04-02 00:00:00"),      # paid in the next quarter
+                pay(4, 99, "9.00", "2018-01-09 00:00:00"),     # rental not in the feed: no store to credit
+                pay(5, None, "4.00", "2018-01-09 00:00:00")]   # not for a rental
+    tables = {"film": frame(spark, "film", films), "inventory": frame(spark, "inventory", inventory),
+              "rental": frame(spark, "rental", rentals), "payment": frame(spark, "payment", payments)}
+    out = rental.category_store_share(spark, tables).collect()
+    got = {(r.quarter, r.category_name): (r.rentals, r.rental_pct, r.revenue, r.revenue_pct) for r in out}
+    third = Decimal("33.33")
+    assert got == {
+        (1, "Comedy"): (1, third, money("2.00"), Decimal("66.67")),
+        (1, "Drama"): (1, third, money("1.00"), third),
+        (1, None): (1, third, money("0.00"), Decimal("0.00")),
+        (2, None): (0, None, money("0.50"), Decimal("100.00")),
+    }
+    assert [(r.quarter, r.category_name) for r in out] == [(1, "Comedy"), (1, "Drama"), (1, None), (2, None)]
