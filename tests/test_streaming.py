@@ -38,16 +38,40 @@ def test_rental_stream_with_late_versions_and_restart(spark, sf01, scratch):
     _split(spark, src, "rental", [late, rest.where(F.col("rental_id") % 2 == 0)])
     store = TableStore(spark, os.path.join(scratch, "out"))
     ckpt = os.path.join(scratch, "ckpt")
-    rental_state.start_rental_state_stream(spark, src, store, ckpt, max_files_per_trigger=1)
+    rental_state.start_rental_state_stream(spark, src, store, ckpt, block_ids=500, max_files_per_trigger=1)
     _split(spark, src, "rental", [late, rest.where(F.col("rental_id") % 2 == 0), rest.where(F.col("rental_id") % 2 == 1),
                                   feed.limit(300)])
-    rental_state.start_rental_state_stream(spark, src, store, ckpt, max_files_per_trigger=1)
-    got = store.read("rental_state").drop("_bucket")
+    rental_state.start_rental_state_stream(spark, src, store, ckpt, block_ids=500, max_files_per_trigger=1)
+    got = store.read("rental_state").drop(rental_state.BLOCK)
     want = current_state(feed, "rental_id", "last_update")
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+def test_rental_stream_rewrites_only_touched_blocks(spark, sf01, scratch):
+    feed = Tables(spark, sf01).rental.where(F.col("rental_id") < 1000)
+    src = os.path.join(scratch, "src")
+    _split(spark, src, "rental", [feed.where(F.col("rental_id") < 900)])
+    store = TableStore(spark, os.path.join(scratch, "out"))
+    ckpt = os.path.join(scratch, "ckpt")
+    rental_state.start_rental_state_stream(spark, src, store, ckpt, block_ids=100)
+
+    def files_by_block():
+        root = store.path("rental_state")
+        return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("_block=")}
+
+    before = files_by_block()
+    assert len(before) == 9
+    _split(spark, src, "rental", [feed.where(F.col("rental_id") < 900), feed.where(F.col("rental_id") >= 900)])
+    rental_state.start_rental_state_stream(spark, src, store, ckpt, block_ids=100)
+    after = files_by_block()
+    assert {d: after[d] for d in before} == before
+    assert set(after) - set(before) == {"_block=9"}
+    got = store.read("rental_state").drop(rental_state.BLOCK)
+    want = current_state(feed, "rental_id", "last_update")
+    assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
+
+
 def test_sales_stream_counts_copies_and_late_days_once(spark, sf01, scratch):
     sales = Tables(spark, sf01).sales_fact
     src = os.path.join(scratch, "src")
