@@ -28,10 +28,18 @@ def apply_intake_batch(store: TableStore, customers: DataFrame, batch: DataFrame
     replay = ledger_exists and ledger.where(F.col("batch_id") == epoch).limit(1).count() > 0
     if not replay:
         fresh = batch.dropDuplicates(["intake_id"])
-        floor = store.read("payment").agg(F.max("payment_id")).scalar()
+        payments = store.read("payment")
         if ledger_exists:
             fresh = fresh.join(ledger.select("intake_id"), "intake_id", "left_anti")
-            floor = F.greatest(floor, ledger.agg(F.max("payment_id")).scalar())
+            # Only payments above the highest id this stream assigned can raise the floor; as a
+            # literal the bound reaches the Parquet scan, which skips row groups by statistics
+            # instead of reading every payment_id in every micro-batch.
+            assigned = ledger.agg(F.max("payment_id")).first()[0]
+            if assigned is not None:
+                payments = payments.where(F.col("payment_id") > F.lit(assigned))
+            floor = F.greatest(F.lit(assigned).cast("bigint"), payments.agg(F.max("payment_id")).scalar())
+        else:
+            floor = payments.agg(F.max("payment_id")).scalar()
         outcomes = intake_outcomes(validate_intake(fresh, customers), floor).withColumn("batch_id", F.lit(epoch))
         store.replace_partitions(LEDGER, outcomes, ["batch_id"])
     decided = store.read(LEDGER).where(F.col("batch_id") == epoch)
