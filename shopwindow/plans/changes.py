@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shopwindow.functions.dates import as_date, ts_literal
 from shopwindow.operators.changefeed import current_state, merge_state
 from shopwindow.operators.changes import assign_ids, insert_skip_conflicts, update_with_stamp
-from shopwindow.operators.quality import first_failure, flag_membership
+from shopwindow.operators.quality import first_failure, flag_known, flag_membership
 from shopwindow.session import scratch_folder
 from shopwindow.sources.schemas import schema_of
 from shopwindow.sources.store import TableStore
@@ -51,7 +51,7 @@ def validate_sales(t: Tables) -> DataFrame:
     products = (t.dimension("products").select("prod_id").distinct().withColumn("_prod_ok", F.lit(True)))
     channels = (t.dimension("channels").select("channel_id").distinct().withColumn("_chan_ok", F.lit(True)))
     flagged = (raw.join(products, "prod_id", "left").join(channels, "channel_id", "left"))
-    flagged = flag_membership(flagged, t.customers, "cust_id", "cust_id", "_cust_ok")
+    flagged = flag_known(flagged, "cust_id", t.customers, "cust_id", "_cust_ok", values=raw)
     reason = first_failure([
         ("unknown_product", F.col("_prod_ok").isNull()),
         ("unknown_channel", F.col("_chan_ok").isNull()),
@@ -64,7 +64,13 @@ def validate_sales(t: Tables) -> DataFrame:
 
 def load_sales_fact(spark: SparkSession, source, store: TableStore | None = None,
                     table: str = "sales", quarantine: str = "sales_quarantine") -> DataFrame:
-    """Load raw sale lines: valid rows to a table partitioned by year, the rest to quarantine."""
+    """Load raw sale lines: valid rows to a table partitioned by year, the rest to quarantine.
+
+    The sale lines never cross the network: products and channels are bounded dimensions
+    (broadcast), and the customer check joins the lines only to the set of customer ids that
+    are missing from customers (see ``flag_known``).  Each of the two writes is therefore a
+    map-only pass over the lines.
+    """
     t = Tables.of(spark, source)
     store = _store(spark, store, "load_sales_fact")
     checked = validate_sales(t)
@@ -182,10 +188,11 @@ def payment_intake_load(spark: SparkSession, source, store: TableStore | None =
         ledger = store.read(outcomes_table)
         intake = intake.join(ledger.select("intake_id"), "intake_id", "left_anti")
         floor = F.greatest(floor, ledger.agg(F.max("payment_id")).scalar())
-    fresh = intake_outcomes(validate_intake(intake, t.customers), floor)
+    fresh, staging = store.staged(intake_outcomes(validate_intake(intake, t.customers), floor), "payment_intake")
     store.append(outcomes_table, fresh)
     ledger = store.read(outcomes_table)
     store.append(quarantine, fresh.where(F.col("status") == "rejected").drop("payment_id", "customer_id", "amount"))
+    store.drop_staged(staging)
     pending = payments_from_outcomes(ledger, staff_id).join(store.read("payment").select("payment_id"),
                                                             "payment_id", "left_anti")
     store.append("payment", pending)

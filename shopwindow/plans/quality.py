@@ -182,9 +182,11 @@ def rental_feed_validation(spark: SparkSession, source) -> DataFrame:
     """Every distinct rental feed row with the first failing reason (NULL when it passes)."""
     t = Tables.of(spark, source)
     feed = t.rental.dropDuplicates()
-    flagged = q.flag_membership(feed, t.inventory, "inventory_id", "inventory_id", "_copy_ok")
-    flagged = q.flag_membership(flagged, t.customers, "customer_id", "cust_id", "_customer_ok")
-    flagged = q.flag_membership(flagged, t.staff, "staff_id", "staff_id", "_staff_ok")
+    # Each check joins the feed only to the ids missing from the parent table, found from the
+    # raw feed's distinct ids, so feed rows are shuffled once (for the de-duplication) only.
+    flagged = q.flag_known(feed, "inventory_id", t.inventory, "inventory_id", "_copy_ok", values=t.rental)
+    flagged = q.flag_known(flagged, "customer_id", t.customers, "cust_id", "_customer_ok", values=t.rental)
+    flagged = q.flag_known(flagged, "staff_id", t.staff, "staff_id", "_staff_ok", values=t.rental)
     reason = q.first_failure([
         ("unknown_copy", ~F.col("_copy_ok")),
         ("unknown_customer", ~F.col("_customer_ok")),
@@ -211,8 +213,9 @@ def write_rental_feed_validation(spark: SparkSession, source, store=None, clean_
     """Write passing feed rows to a clean table and failing ones, with reasons, to a quarantine table."""
     if store is None:
         store = TableStore(spark, scratch_folder(spark, "rental_feed_validation"))
-    checked = rental_feed_validation(spark, source)
+    checked, staging = store.staged(rental_feed_validation(spark, source), "rental_feed_validation")
     store.overwrite(clean_table, checked.where(F.col("reason").isNull()).drop("reason"))
     store.overwrite(quarantine_table, checked.where(F.col("reason").isNotNull()))
+    store.drop_staged(staging)
     return store.read(clean_table).withColumn("reason", F.lit(None).cast("string")).unionByName(
         store.read(quarantine_table))

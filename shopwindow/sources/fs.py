@@ -31,6 +31,24 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def input_bytes_at_most(df, limit: int) -> bool:
+    """Whether the files ``df`` reads total at most ``limit`` bytes (file metadata only).
+
+    Stops listing as soon as the limit is passed.  A DataFrame that reads no files (rows
+    built on the driver) counts as small; a negative limit means nothing is small.
+    """
+    if limit < 0:
+        return False
+    spark = df.sparkSession
+    total = 0
+    for name in df.inputFiles():
+        fs, hpath = _fs_and_path(spark, name)
+        total += int(fs.getFileStatus(hpath).getLen())
+        if total > limit:
+            return False
+    return True
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):

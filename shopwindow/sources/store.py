@@ -70,6 +70,26 @@ class TableStore:
                              version + ";" + ",".join(partition_by or []))
         return path
 
+    def staged(self, df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+        """Write ``df`` once to a private staging folder of this store and read it back.
+
+        A job that publishes several tables from one computation writes it here first, so the
+        scans, shuffles and joins behind it run once and each table is a filter over the staged
+        files instead of a recomputation.  The staged copy also cuts the lineage, so a lost
+        executor later re-reads files rather than recomputing the validation.  Returns the
+        staged DataFrame and the folder to pass to ``drop_staged`` once the tables are published.
+        """
+        path = f"{self.root}/_staging/{purpose}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
+        return self.spark.read.schema(df.schema).parquet(path), path
+
+    def drop_staged(self, path: str) -> None:
+        """Remove a staging folder this store object wrote in this run."""
+        if path in self._written:
+            fs.delete_tree(self.spark, path)
+            self._written.discard(path)
+
     def vacuum(self, name: str) -> list[str]:
         """Delete this run's superseded versions of a table; returns the removed paths."""
         current = self.path(name)
