@@ -285,9 +285,16 @@ def customer_purge_cascade(spark: SparkSession, source, doomed: DataFrame, store
               .unionByName(t.payment.join(payments, "payment_id", "left_semi").groupBy(F.col("payment_id").alias("id"))
                            .count().select(F.lit("payment").alias("table_name"), "id", F.col("count").alias("rows_removed"))))
     report_path = store.overwrite("purge_report", report)
-    store.overwrite("customers", t.customers.join(customers, "cust_id", "left_anti"))
-    store.overwrite("rental", t.rental.join(rentals, "rental_id", "left_anti"))
-    store.overwrite("payment", t.payment.join(payments, "payment_id", "left_anti"))
+    # The written report holds every removed id, so the three rewrites join to it instead of
+    # recomputing the plan (and the rental feed's current state) once per table.
+    removed = store.read("purge_report")
+
+    def removed_ids(table: str, column: str) -> DataFrame:
+        return removed.where(F.col("table_name") == table).select(F.col("id").alias(column))
+
+    store.overwrite("customers", t.customers.join(removed_ids("customers", "cust_id"), "cust_id", "left_anti"))
+    store.overwrite("rental", t.rental.join(removed_ids("rental", "rental_id"), "rental_id", "left_anti"))
+    store.overwrite("payment", t.payment.join(removed_ids("payment", "payment_id"), "payment_id", "left_anti"))
     left = store.read("payment")
     dangling = (left.join(store.read("purge_report").where(F.col("table_name") == "rental")
                           .select(F.col("id").alias("rental_id")), "rental_id", "left_semi")
