@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwindow.functions.dates import (as_date, as_timestamp, in_range, micros_between, month_bounds,
@@ -598,19 +598,15 @@ WHERE x.held > x.d * 86400000000
 """
 
 
-def category_store_share(spark: SparkSession, source) -> DataFrame:
-    """Each film category's share of a store's rentals and payment revenue, per calendar quarter.
+def _store_quarter_measures(t: Tables, keys: Sequence[str]) -> DataFrame:
+    """Rentals (by rental date) and payment revenue (by payment date) per ``keys``.
 
-    Rentals are counted once per rental (its current version) in the quarter of the rental
-    date, credited to the store holding the copy; revenue is the payments for those rentals in
-    the quarter of the payment date, credited the same way.  Shares are percentages of the
-    store's quarter, rounded half away from zero to 2 places (NULL when the store's quarter
-    total is 0).  Films without a category form their own NULL group.
-
-    Both measures are summed per copy and quarter before the copies are joined to their store
-    and film, so the joins see one row per copy and quarter whatever the rental volume.
+    ``keys`` are drawn from store_id, year, quarter and category_name.  Rentals count each
+    rental once (its current version) and are credited to the store holding the copy; revenue
+    is the payments for those rentals, credited the same way.  Both measures are summed per
+    copy and quarter before the copies are joined to their store and film, so the joins see one
+    row per copy and quarter whatever the rental volume.
     """
-    t = Tables.of(spark, source)
     rentals = (current_rentals(t)
                .groupBy("inventory_id", F.year("rental_date").alias("year"), F.quarter("rental_date").alias("quarter"))
                .agg(F.count(F.lit(1)).alias("rentals"), F.lit(None).cast("decimal(28,2)").alias("revenue")))
@@ -621,13 +617,26 @@ def category_store_share(spark: SparkSession, source) -> DataFrame:
     revenue = (paid.join(copies, "rental_id").groupBy("inventory_id", "year", "quarter")
                .agg(F.lit(0).cast("bigint").alias("rentals"), F.sum("revenue").cast("decimal(28,2)").alias("revenue")))
     films = t.dimension("film").select("film_id", "category_name")
+    return (rentals.unionByName(revenue)
+            .join(t.inventory.select("inventory_id", "store_id", "film_id"), "inventory_id")
+            .join(films, "film_id")
+            .groupBy(*keys)
+            .agg(F.sum("rentals").cast("bigint").alias("rentals"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast(DEC28).alias("revenue")))
+
+
+def category_store_share(spark: SparkSession, source) -> DataFrame:
+    """Each film category's share of a store's rentals and payment revenue, per calendar quarter.
+
+    Rentals are counted once per rental (its current version) in the quarter of the rental
+    date, credited to the store holding the copy; revenue is the payments for those rentals in
+    the quarter of the payment date, credited the same way.  Shares are percentages of the
+    store's quarter, rounded half away from zero to 2 places (NULL when the store's quarter
+    total is 0).  Films without a category form their own NULL group.
+    """
+    t = Tables.of(spark, source)
     keys = ["store_id", "year", "quarter", "category_name"]
-    per_category = (rentals.unionByName(revenue)
-                    .join(t.inventory.select("inventory_id", "store_id", "film_id"), "inventory_id")
-                    .join(films, "film_id")
-                    .groupBy(*keys)
-                    .agg(F.sum("rentals").cast("bigint").alias("rentals"),
-                         F.coalesce(F.sum("revenue"), F.lit(0)).cast(DEC28).alias("revenue")))
+    per_category = _store_quarter_measures(t, keys)
     store_quarter = Window.partitionBy("store_id", "year", "quarter")
     return (per_category
             .withColumn("_rentals_all", F.sum("rentals").over(store_quarter))
@@ -665,6 +674,58 @@ FROM w
 """
 
 
+def store_quarter_comparison(spark: SparkSession, source) -> DataFrame:
+    """Each store's quarterly rentals and revenue against the same quarter one year earlier.
+
+    Measures are those of ``category_store_share`` summed over categories.  The earlier
+    figures come from the same store and calendar quarter of the previous year (NULL when that
+    quarter has no activity); the changes are percentages of the earlier figure, rounded half
+    away from zero to 2 places, NULL when the earlier figure is NULL or 0.  The per-store
+    quarterly table has one row per store and quarter, so the year-on-year self join is small.
+    """
+    t = Tables.of(spark, source)
+    now = _store_quarter_measures(t, ["store_id", "year", "quarter"])
+    before = now.select("store_id", (F.col("year") + 1).alias("year"), "quarter",
+                        F.col("rentals").alias("rentals_prev_year"), F.col("revenue").alias("revenue_prev_year"))
+    both = now.join(before, ["store_id", "year", "quarter"], "left")
+
+    def change(cur: str, prev: str, scale: int) -> Column:
+        earlier = F.when(F.col(prev) != 0, F.col(prev))
+        return round_ratio(F.col(cur) - F.col(prev), earlier, 2, scale, scale, times=100)
+
+    return (both.select("store_id", "year", "quarter",
+                        "rentals", "rentals_prev_year", change("rentals", "rentals_prev_year", 0).alias("rentals_change_pct"),
+                        "revenue", "revenue_prev_year", change("revenue", "revenue_prev_year", 2).alias("revenue_change_pct"))
+            .orderBy("store_id", "year", "quarter"))
+
+
+STORE_QUARTER_COMPARISON_SQL = f"""
+WITH {CURRENT_RENTALS_CTE},
+r AS (SELECT inventory_id, year(rental_date) AS year, quarter(rental_date) AS quarter,
+             COUNT(*) AS rentals, CAST(NULL AS DECIMAL(28,2)) AS revenue
+      FROM cur GROUP BY 1, 2, 3),
+v AS (SELECT c.inventory_id, year(p.payment_date) AS year, quarter(p.payment_date) AS quarter,
+             0 AS rentals, SUM(p.amount) AS revenue
+      FROM payment p JOIN cur c ON c.rental_id = p.rental_id GROUP BY 1, 2, 3),
+g AS (SELECT i.store_id, u.year, u.quarter,
+             CAST(SUM(u.rentals) AS BIGINT) AS rentals, CAST(COALESCE(SUM(u.revenue), 0) AS DECIMAL(28,2)) AS revenue
+      FROM (SELECT * FROM r UNION ALL SELECT * FROM v) u
+      JOIN inventory i ON i.inventory_id = u.inventory_id JOIN film f ON f.film_id = i.film_id
+      GROUP BY 1, 2, 3),
+j AS (SELECT g.*, p.rentals AS rentals_prev_year, p.revenue AS revenue_prev_year,
+             CAST(g.rentals - p.rentals AS HUGEINT) AS rn, CAST(p.rentals AS HUGEINT) AS rd,
+             CAST((g.revenue - p.revenue) * 100 AS HUGEINT) AS vn, CAST(p.revenue * 100 AS HUGEINT) AS vd
+      FROM g LEFT JOIN g p ON p.store_id = g.store_id AND p.year = g.year - 1 AND p.quarter = g.quarter)
+SELECT store_id, year, quarter, rentals, rentals_prev_year,
+  CASE WHEN rd <> 0 THEN sign(rn) * sign(rd) * CAST((2 * abs(rn) * 10000 + abs(rd)) // (2 * abs(rd)) AS DECIMAL(38,0))
+       * CAST(0.01 AS DECIMAL(3,2)) END AS rentals_change_pct,
+  revenue, revenue_prev_year,
+  CASE WHEN vd <> 0 THEN sign(vn) * sign(vd) * CAST((2 * abs(vn) * 10000 + abs(vd)) // (2 * abs(vd)) AS DECIMAL(38,0))
+       * CAST(0.01 AS DECIMAL(3,2)) END AS revenue_change_pct
+FROM j
+"""
+
+
 def rewards_report(spark: SparkSession, source, as_of=None, min_monthly_purchases: int = 7,
                    min_dollar_amount_purchased: float = 20.00) -> DataFrame:
     """Customers who met a purchase count and a spend in the calendar month three months before ``as_of``."""

@@ -197,3 +197,35 @@ def test_category_store_share_quarters_and_rounding(spark):
         (2, None): (0, None, money("0.50"), Decimal("100.00")),
     }
     assert [(r.quarter, r.category_name) for r in out] == [(1, "Comedy"), (1, "Drama"), (1, None), (2, None)]
+
+
+def test_store_quarter_comparison_year_on_year(spark):
+    """Store 7: Q1 2017 -> Q1 2018 changes, a quarter with no year-earlier row, a zero earlier revenue."""
+    def rent(rid, day):
+        return {"rental_id": rid, "rental_date": ts(day), "inventory_id": 1, "customer_id": 1,
+                "return_date": None, "staff_id": 1, "last_update": ts(day)}
+
+    def pay(pid, rid, amount, day):
+        return {"payment_id": pid, "customer_id": 1, "staff_id": 1, "rental_id": rid, "amount": money(amount),
+                "payment_date": ts(day)}
+
+    rentals = [rent(1, "2017-01-10 00:00:00"), rent(2, "2017-02-10 00:00:00"),
+               rent(3, "2018-01-10 00:00:00"), rent(4, "2018-02-10 00:00:00"), rent(5, "2018-03-10 00:00:00"),
+               rent(6, "2017-07-01 00:00:00"), rent(7, "2018-07-01 00:00:00"),
+               rent(8, "2018-05-01 00:00:00")]
+    payments = [pay(1, 1, "1.00", "2017-01-11 00:00:00"), pay(2, 2, "2.00", "2017-02-11 00:00:00"),
+                pay(3, 3, "1.00", "2018-01-11 00:00:00"),
+                pay(4, 6, "0.00", "2017-07-02 00:00:00"), pay(5, 7, "4.00", "2018-07-02 00:00:00")]
+    tables = {"film": frame(spark, "film", [_film(1)]),
+              "inventory": frame(spark, "inventory", [{"inventory_id": 1, "film_id": 1, "store_id": 7,
+                                                       "last_update": ts("2017-01-01 00:00:00")}]),
+              "rental": frame(spark, "rental", rentals), "payment": frame(spark, "payment", payments)}
+    out = {(r.year, r.quarter): r for r in rental.store_quarter_comparison(spark, tables).collect()}
+    q1 = out[(2018, 1)]
+    assert (q1.rentals, q1.rentals_prev_year, q1.rentals_change_pct) == (3, 2, Decimal("50.00"))
+    assert (q1.revenue, q1.revenue_prev_year, q1.revenue_change_pct) == (money(1), money(3), Decimal("-66.67"))
+    q2 = out[(2018, 2)]
+    assert (q2.rentals_prev_year, q2.rentals_change_pct, q2.revenue_change_pct) == (None, None, None)
+    q3 = out[(2018, 3)]
+    assert (q3.rentals_change_pct, q3.revenue_prev_year, q3.revenue_change_pct) == (Decimal("0.00"), money(0), None)
+    assert out[(2017, 1)].rentals_prev_year is None
