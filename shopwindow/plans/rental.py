@@ -726,6 +726,63 @@ FROM j
 """
 
 
+def customer_rental_frequency(spark: SparkSession, source, as_of, lapse_factor: int = 2) -> DataFrame:
+    """How often each customer rents, and whether they have lapsed, as of a moment.
+
+    Per customer with a rental (current version) dated at or before ``as_of``: the number of
+    rentals and of calendar months with one, rentals per active month, the first and last
+    rental, the mean gap in days between consecutive rentals (NULL for a single rental), whole
+    days since the last rental, and ``lapsing`` when that silence exceeds ``lapse_factor``
+    mean gaps.  Ratios are rounded half away from zero to 2 places.
+
+    The mean of consecutive gaps telescopes to (last - first) / (rentals - 1), so every figure
+    is a plain aggregate: no per-customer ordering, and a customer holding a large share of the
+    rentals is combined map-side like any other.
+    """
+    t = Tables.of(spark, source)
+    cutoff = ts_literal(as_of)
+    per_customer = (current_rentals(t).where(F.col("rental_date") <= cutoff)
+                    .groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("rentals"),
+                         F.count_distinct(F.date_trunc("month", "rental_date")).alias("active_months"),
+                         F.min("rental_date").alias("first_rental"), F.max("rental_date").alias("last_rental")))
+    span = micros_between(F.col("first_rental"), F.col("last_rental"))
+    silence = micros_between(F.col("last_rental"), cutoff)
+    steps = F.col("rentals") - 1
+    mean_gap = round_ratio(span, F.when(steps > 0, steps * F.lit(DAY_MICROS)), 2, 0, 0)
+    lapsing = F.when(steps > 0, silence * steps > span * F.lit(lapse_factor))
+    return (per_customer.join(_customer_names(t), "customer_id", "left")
+            .select("customer_id", F.concat_ws(" ", "first_name", "last_name").alias("customer_name"),
+                    F.col("rentals").cast("bigint").alias("rentals"),
+                    F.col("active_months").cast("bigint").alias("active_months"),
+                    round_ratio(F.col("rentals"), F.col("active_months"), 2, 0, 0).alias("rentals_per_active_month"),
+                    "first_rental", "last_rental", mean_gap.alias("mean_gap_days"),
+                    F.floor(silence / F.lit(DAY_MICROS)).cast("bigint").alias("days_since_last"),
+                    lapsing.alias("lapsing"))
+            .orderBy("customer_id"))
+
+
+CUSTOMER_RENTAL_FREQUENCY_SQL = f"""
+WITH {CURRENT_RENTALS_CTE},
+p AS (SELECT customer_id, COUNT(*) AS rentals, COUNT(DISTINCT date_trunc('month', rental_date)) AS active_months,
+             MIN(rental_date) AS first_rental, MAX(rental_date) AS last_rental
+      FROM cur WHERE rental_date <= TIMESTAMP '2018-01-01 00:00:00' GROUP BY 1),
+x AS (SELECT p.*, CAST(epoch_us(last_rental) - epoch_us(first_rental) AS HUGEINT) AS span,
+             CAST(epoch_us(TIMESTAMP '2018-01-01 00:00:00') - epoch_us(last_rental) AS HUGEINT) AS silence
+      FROM p)
+SELECT x.customer_id, concat_ws(' ', c.cust_first_name, c.cust_last_name) AS customer_name,
+  CAST(rentals AS BIGINT) AS rentals, CAST(active_months AS BIGINT) AS active_months,
+  CAST((2 * CAST(rentals AS HUGEINT) * 100 + active_months) // (2 * active_months) AS DECIMAL(38,0))
+    * CAST(0.01 AS DECIMAL(3,2)) AS rentals_per_active_month,
+  first_rental, last_rental,
+  CASE WHEN rentals > 1 THEN CAST((2 * span * 100 + (rentals - 1) * 86400000000)
+       // (2 * (rentals - 1) * 86400000000) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) END AS mean_gap_days,
+  CAST(silence // 86400000000 AS BIGINT) AS days_since_last,
+  CASE WHEN rentals > 1 THEN silence * (rentals - 1) > span * 2 END AS lapsing
+FROM x LEFT JOIN customers c ON c.cust_id = x.customer_id
+"""
+
+
 def rewards_report(spark: SparkSession, source, as_of=None, min_monthly_purchases: int = 7,
                    min_dollar_amount_purchased: float = 20.00) -> DataFrame:
     """Customers who met a purchase count and a spend in the calendar month three months before ``as_of``."""

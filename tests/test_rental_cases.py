@@ -229,3 +229,28 @@ def test_store_quarter_comparison_year_on_year(spark):
     q3 = out[(2018, 3)]
     assert (q3.rentals_change_pct, q3.revenue_prev_year, q3.revenue_change_pct) == (Decimal("0.00"), money(0), None)
     assert out[(2017, 1)].rentals_prev_year is None
+
+
+def test_customer_rental_frequency(spark):
+    """As of 2018-03-01: gaps telescope, one-rental customers have no gap, later rentals are ignored."""
+    def rent(rid, customer, day, updated=None, returned=None):
+        return {"rental_id": rid, "rental_date": ts(day), "inventory_id": 1, "customer_id": customer,
+                "return_date": None if returned is None else ts(returned), "staff_id": 1,
+                "last_update": ts(updated or day)}
+
+    rows = [rent(1, 1, "2018-01-01 00:00:00"), rent(2, 1, "2018-01-04 00:00:00"),
+            rent(3, 1, "2018-01-10 00:00:00"),
+            rent(3, 1, "2018-01-10 00:00:00", "2018-01-11 00:00:00", "2018-01-11 00:00:00"),  # a later version
+            rent(4, 1, "2018-03-02 00:00:00"),                                                # after the cutoff
+            rent(5, 2, "2018-01-31 12:00:00"), rent(6, 2, "2018-02-01 12:00:00"),
+            rent(7, 3, "2018-02-20 00:00:00")]
+    tables = {"rental": frame(spark, "rental", rows),
+              "customers": frame(spark, "customers", [_customer(1), _customer(2, "Bo", "Ray")])}
+    out = {r.customer_id: r for r in rental.customer_rental_frequency(spark, tables, "2018-03-01 00:00:00").collect()}
+    one, two, three = out[1], out[2], out[3]
+    assert (one.rentals, one.active_months, one.rentals_per_active_month) == (3, 1, Decimal("3.00"))
+    assert (one.mean_gap_days, one.days_since_last, one.lapsing) == (Decimal("4.50"), 50, True)
+    assert (two.active_months, two.rentals_per_active_month, two.mean_gap_days) == (2, Decimal("1.00"), Decimal("1.00"))
+    assert (two.days_since_last, two.lapsing, two.customer_name) == (27, True, "Bo Ray")
+    assert (three.rentals, three.mean_gap_days, three.lapsing, three.days_since_last) == (1, None, None, 9)
+    assert three.customer_name == ""
