@@ -59,3 +59,17 @@ def schema_of(name: str) -> T.StructType:
         return SCHEMAS[name]
     except KeyError as exc:
         raise KeyError(f"unknown table {name!r}; known: {sorted(SCHEMAS)}") from exc
+
+
+def conform(df, name: str):
+    """``df`` in the declared column order and types of table ``name``.
+
+    Columns are matched by name and cast (ANSI: a value that does not fit raises); a declared
+    column the frame lacks is NULL; extra columns are dropped.  This is how rows typed as
+    literals are loaded into a declared table.
+    """
+    from pyspark.sql import functions as F
+
+    present = set(df.columns)
+    return df.select(*[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in schema_of(name).fields])

@@ -70,6 +70,19 @@ class TableStore:
                              version + ";" + ",".join(partition_by or []))
         return path
 
+    def create(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+               if_absent: bool = False) -> str:
+        """Store a query result as a new table; returns its version path.
+
+        An existing table is an error, or with ``if_absent`` is left untouched (its current
+        version path is returned and ``df`` is not computed).
+        """
+        if self.exists(name):
+            if if_absent:
+                return self.path(name)
+            raise FileExistsError(f"table {name!r} already exists in {self.root}")
+        return self.overwrite(name, df, partition_by)
+
     def staged(self, df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
         """Write ``df`` once to a private staging folder of this store and read it back.
 

@@ -45,6 +45,34 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     return reader.parquet(path)
 
 
+def register_views(spark: SparkSession, root: str, names=None) -> list[str]:
+    """Name each table under ``root`` as a temporary view, so it can be queried with SQL.
+
+    A view is a name for a query, not a copy: re-registering replaces the definition, and every
+    query over it is planned (with pruning and pushdown) against the Parquet files.  Known
+    tables missing from ``root`` are skipped, an unknown name raises ``KeyError``; the
+    registered names are returned.
+    """
+    from shopwindow.sources.schemas import SCHEMAS
+
+    registered = []
+    for name in names or SCHEMAS:
+        try:
+            read_table(spark, root, name).createOrReplaceTempView(name)
+        except FileNotFoundError:
+            continue
+        registered.append(name)
+    return registered
+
+
+def integer_series(spark: SparkSession, first: int, last: int, name: str = "n") -> DataFrame:
+    """One row per integer from ``first`` to ``last``, both included (none when last < first).
+
+    Generated in parallel by Spark; no rows are built on the driver.
+    """
+    return spark.range(first, last + 1).select(F.col("id").alias(name))
+
+
 # Largest on-disk size of a dimension the library broadcasts; set the key to change it.
 MAX_BROADCAST_BYTES_KEY = "spark.shopwindow.broadcast.maxFileBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024

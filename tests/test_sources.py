@@ -41,3 +41,47 @@ def test_tables_given_as_frames_are_not_hinted(spark, sf001):
 def test_unbounded_table_is_never_hinted(spark, sf001):
     t = Tables(spark, sf001)
     assert t.dimension("customers") is t.customers
+
+
+def test_views_name_the_tables_for_sql(spark, sf001):
+    from shopwindow.sources.tables import register_views
+
+    import pytest
+
+    names = register_views(spark, sf001, ["channels", "film"])
+    assert names == ["channels", "film"]
+    with pytest.raises(KeyError):
+        register_views(spark, sf001, ["no_such_table"])
+    n = spark.sql("SELECT COUNT(*) AS n FROM channels").first().n
+    assert n == Tables(spark, sf001).channels.count()
+
+
+def test_integer_series_includes_both_ends(spark):
+    from shopwindow.sources.tables import integer_series
+
+    assert [r.n for r in integer_series(spark, -2, 2).collect()] == [-2, -1, 0, 1, 2]
+    assert integer_series(spark, 3, 2).count() == 0
+
+
+def test_create_table_if_absent(spark, scratch):
+    import os
+
+    import pytest
+
+    from shopwindow.sources.store import TableStore
+
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    first = store.create("t", spark.range(3))
+    assert store.create("t", spark.range(10), if_absent=True) == first
+    assert store.read("t").count() == 3
+    with pytest.raises(FileExistsError):
+        store.create("t", spark.range(10))
+
+
+def test_conform_casts_orders_and_fills(spark):
+    from shopwindow.sources.schemas import conform, schema_of
+
+    raw = spark.createDataFrame([("Web", "7", "extra")], "channel_desc string, channel_id string, other string")
+    out = conform(raw.select(raw.channel_id, raw.channel_desc, raw.other), "channels")
+    assert out.schema == schema_of("channels")
+    assert out.first().channel_id == 7
