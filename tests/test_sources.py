@@ -85,3 +85,34 @@ def test_conform_casts_orders_and_fills(spark):
     out = conform(raw.select(raw.channel_id, raw.channel_desc, raw.other), "channels")
     assert out.schema == schema_of("channels")
     assert out.first().channel_id == 7
+
+
+def test_store_keeps_old_versions_for_readers_until_vacuum(spark, scratch):
+    import os
+
+    from shopwindow.sources.store import TableStore
+
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    first = store.overwrite("t", spark.range(3))
+    reader = store.read("t")
+    second = store.overwrite("t", spark.range(5))
+    assert reader.count() == 3 and store.read("t").count() == 5
+    assert os.path.exists(first)
+    assert store.vacuum("t") == [first]
+    assert not os.path.exists(first) and os.path.exists(second)
+    other = TableStore(spark, os.path.join(scratch, "store"))
+    other.overwrite("t", spark.range(1))
+    assert other.vacuum("t") == []          # versions another writer made are left alone
+    assert os.path.exists(second)
+
+
+def test_staged_rows_are_read_back_and_dropped(spark, scratch):
+    import os
+
+    from shopwindow.sources.store import TableStore
+
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    staged, path = store.staged(spark.range(4).withColumnRenamed("id", "k"), "check")
+    assert sorted(r.k for r in staged.collect()) == [0, 1, 2, 3]
+    store.drop_staged(path)
+    assert not os.path.exists(path)
