@@ -193,17 +193,33 @@ WHERE biggest_diff = (SELECT MAX(biggest_diff) FROM m)
 
 
 # -- customer activity --------------------------------------------------------------------
-def _activity_counts(t: Tables) -> DataFrame:
+def _activity_counts(t: Tables, joined_counts: bool = False) -> DataFrame:
+    """Rental and payment counts per customer, each taken on its own table.
+
+    ``joined_counts`` reproduces counting after joining rentals and payments on the customer
+    alone, where each count is multiplied by the other (at least 1).  It is computed from the
+    separate counts, so no rental-payment pairs are ever produced.
+    """
     rentals = current_rentals(t).groupBy("customer_id").agg(F.count(F.lit(1)).alias("rental_count"))
     payments = t.payment.groupBy("customer_id").agg(F.count(F.lit(1)).alias("payment_count"))
-    return (_customer_names(t).join(rentals, "customer_id", "left").join(payments, "customer_id", "left")
-            .fillna(0, ["rental_count", "payment_count"]))
+    counts = (_customer_names(t).join(rentals, "customer_id", "left").join(payments, "customer_id", "left")
+              .fillna(0, ["rental_count", "payment_count"]))
+    if joined_counts:
+        r, p = F.col("rental_count"), F.col("payment_count")
+        counts = counts.select("customer_id", "first_name", "last_name",
+                               (r * F.greatest(p, F.lit(1))).alias("rental_count"),
+                               (p * F.greatest(r, F.lit(1))).alias("payment_count"))
+    return counts
 
 
-def active_customers(spark: SparkSession, source, n: int = 43) -> DataFrame:
-    """Customers with at least n rentals and at least n payments, each counted on its own table."""
+def active_customers(spark: SparkSession, source, n: int = 43, joined_counts: bool = False) -> DataFrame:
+    """Customers with at least n rentals and at least n payments, each counted on its own table.
+
+    ``joined_counts=True`` gives the multiplied counts of joining both tables on the customer
+    (see ``_activity_counts``), for comparison with reports that counted that way.
+    """
     t = Tables.of(spark, source)
-    return (_activity_counts(t).where((F.col("rental_count") >= n) & (F.col("payment_count") >= n))
+    return (_activity_counts(t, joined_counts).where((F.col("rental_count") >= n) & (F.col("payment_count") >= n))
             .select("customer_id", "first_name", "last_name", "rental_count", "payment_count")
             .orderBy("customer_id"))
 
@@ -218,10 +234,10 @@ WHERE r.rental_count >= 43 AND p.payment_count >= 43
 """
 
 
-def first_active_customer(spark: SparkSession, source) -> DataFrame:
+def first_active_customer(spark: SparkSession, source, joined_counts: bool = False) -> DataFrame:
     """The lowest-numbered customer with both rentals and payments, with both counts."""
     t = Tables.of(spark, source)
-    return (_activity_counts(t).where((F.col("rental_count") >= 1) & (F.col("payment_count") >= 1))
+    return (_activity_counts(t, joined_counts).where((F.col("rental_count") >= 1) & (F.col("payment_count") >= 1))
             .orderBy("customer_id").limit(1)
             .select("customer_id", "first_name", "last_name", "payment_count", "rental_count"))
 

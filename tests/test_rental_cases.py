@@ -48,6 +48,8 @@ def test_counts_are_not_multiplied_by_joining(spark):
     assert rental.active_customers(spark, tables, n=43).count() == 0
     row = rental.active_customers(spark, tables, n=7).first()
     assert (row.rental_count, row.payment_count) == (7, 7)
+    joined = rental.active_customers(spark, tables, n=43, joined_counts=True).first()
+    assert (joined.rental_count, joined.payment_count) == (49, 49)
 
 
 def test_feed_versions_count_once(spark):
