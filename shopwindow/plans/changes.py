@@ -172,12 +172,14 @@ OUTCOME_COLUMNS = ["intake_id", "status", "reason", "customer_id", "amount", "pa
 
 def payment_intake_load(spark: SparkSession, source, store: TableStore | None = None, staff_id: int | None = None,
                         outcomes_table: str = "payment_intake_outcome",
-                        quarantine: str = "payment_intake_quarantine") -> DataFrame:
+                        quarantine: str = "payment_intake_quarantine", strict: bool = False) -> DataFrame:
     """Validate payment requests, append accepted ones to payment with new ids, quarantine the rest.
 
     Idempotent: intake_ids already in the outcome ledger are not decided again, and ledger
     payments already present in payment (by payment_id) are not appended again, so a rerun
-    after a stop between the two writes completes the work without duplicates.
+    after a stop between the two writes completes the work without duplicates.  With
+    ``strict`` any rejected request refuses the whole batch: no payment, outcome or quarantine
+    row is written, and the first reasons are raised.
     """
     t = Tables.of(spark, source)
     store = _store(spark, store, "payment_intake_load")
@@ -189,6 +191,12 @@ def payment_intake_load(spark: SparkSession, source, store: TableStore | None =
         intake = intake.join(ledger.select("intake_id"), "intake_id", "left_anti")
         floor = F.greatest(floor, ledger.agg(F.max("payment_id")).scalar())
     fresh, staging = store.staged(intake_outcomes(validate_intake(intake, t.customers), floor), "payment_intake")
+    if strict:
+        rejected = fresh.where(F.col("status") == "rejected").select("intake_id", "reason").orderBy("intake_id").limit(5)
+        sample = [(r.intake_id, r.reason) for r in rejected.collect()]
+        if sample:
+            store.drop_staged(staging)
+            raise ValueError(f"payment batch refused; first rejected requests: {sample}")
     store.append(outcomes_table, fresh)
     ledger = store.read(outcomes_table)
     store.append(quarantine, fresh.where(F.col("status") == "rejected").drop("payment_id", "customer_id", "amount"))

@@ -85,14 +85,24 @@ WHERE p.payment_date > TIMESTAMP '2017-03-31 00:00:00' GROUP BY 1
 """
 
 
-def top_actors(spark: SparkSession, source, after_year: int = 2015, k: int = 5) -> DataFrame:
-    """The k actors credited in the most distinct films released after ``after_year``."""
+def top_actors(spark: SparkSession, source, after_year: int = 2015, k: int = 5,
+               include_empty: bool = False) -> DataFrame:
+    """The k actors credited in the most distinct films released after ``after_year``.
+
+    With ``include_empty`` every credited actor competes, those without a recent film counting 0
+    (as a per-actor count would); by default only actors with a recent film are ranked.
+    """
     t = Tables.of(spark, source)
     recent = (t.dimension("film").where(F.col("release_year") > after_year).select("film_id"))
     counts = (t.film_actor.join(recent, "film_id", "left_semi")
               .groupBy("actor_id")
               .agg(F.min("actor_first_name").alias("first_name"), F.min("actor_last_name").alias("last_name"),
                    F.count_distinct("film_id").alias("number_of_movies")))
+    if include_empty:
+        actors = (t.film_actor.where(F.col("actor_id").isNotNull()).groupBy("actor_id")
+                  .agg(F.min("actor_first_name").alias("first_name"), F.min("actor_last_name").alias("last_name")))
+        counts = (actors.join(counts.select("actor_id", "number_of_movies"), "actor_id", "left")
+                  .withColumn("number_of_movies", F.coalesce(F.col("number_of_movies"), F.lit(0)).cast("bigint")))
     return top_k(counts, [F.col("number_of_movies").desc(), F.col("actor_id")], k) \
         .select("actor_id", "first_name", "last_name", "number_of_movies")
 
@@ -110,10 +120,16 @@ def category_column(category: str) -> str:
 
 
 def category_counts_by_year(spark: SparkSession, source,
-                            categories: Sequence[str] = ("Drama", "Travel", "Documentary")) -> DataFrame:
-    """Films per release year in chosen categories, one count column per category."""
+                            categories: Sequence[str] = ("Drama", "Travel", "Documentary"),
+                            include_empty: bool = False) -> DataFrame:
+    """Films per release year in chosen categories, one count column per category.
+
+    By default a year appears when it has a categorised film; ``include_empty`` also lists
+    years whose films are all uncategorised, with zero counts.
+    """
     f = Tables.of(spark, source).film
-    return (f.where(F.col("category_name").isNotNull())
+    films = f if include_empty else f.where(F.col("category_name").isNotNull())
+    return (films
             .groupBy("release_year")
             .agg(*[F.count_if(F.col("category_name") == c).alias(category_column(c)) for c in categories])
             .orderBy(F.col("release_year").desc_nulls_last()))

@@ -75,6 +75,14 @@ def test_intake_rerun_never_appends_twice(spark, sf01, scratch):
     assert store.read("payment").groupBy("payment_id").count().where(F.col("count") > 1).count() == 0
 
 
+def test_strict_intake_refuses_a_batch_with_rejections(spark, sf01, scratch):
+    store = TableStore(spark, scratch)
+    with pytest.raises(ValueError):
+        changes.payment_intake_load(spark, sf01, store, strict=True)
+    assert store.read("payment").count() == Tables(spark, sf01).payment.count()
+    assert not store.exists("payment_intake_outcome") and not store.exists("payment_intake_quarantine")
+
+
 def test_intake_reasons(spark):
     # made-up payment requests and customers
     customers = frame(spark, "customers", [{"cust_id": 5, "cust_first_name": "Ann", "cust_last_name": "Lee"},

@@ -256,3 +256,18 @@ def test_customer_rental_frequency(spark):
     assert (two.days_since_last, two.lapsing, two.customer_name) == (27, True, "Bo Ray")
     assert (three.rentals, three.mean_gap_days, three.lapsing, three.days_since_last) == (1, None, None, 9)
     assert three.customer_name == ""
+
+
+def test_include_empty_keeps_actors_and_years_without_matches(spark):
+    film = frame(spark, "film", [_film(1, 2020), _film(2, 2010), _film(3, 2012, category=None)])
+    credits = frame(spark, "film_actor", [
+        {"actor_id": a, "film_id": f, "actor_first_name": n, "actor_last_name": "X"}
+        for a, f, n in [(1, 1, "A"), (2, 2, "B")]])
+    tables = {"film": film, "film_actor": credits}
+    assert [(r.actor_id, r.number_of_movies) for r in rental.top_actors(spark, tables, 2015, 5).collect()] == [(1, 1)]
+    assert [(r.actor_id, r.number_of_movies)
+            for r in rental.top_actors(spark, tables, 2015, 5, include_empty=True).collect()] == [(1, 1), (2, 0)]
+    years = [r.release_year for r in rental.category_counts_by_year(spark, {"film": film}, ["Drama"]).collect()]
+    assert years == [2020, 2010]
+    wide = rental.category_counts_by_year(spark, {"film": film}, ["Drama"], include_empty=True).collect()
+    assert [(r.release_year, r.number_of_drama_movies) for r in wide] == [(2020, 1), (2012, 0), (2010, 1)]
