@@ -639,13 +639,16 @@ def _store_quarter_measures(t: Tables, keys: Sequence[str]) -> DataFrame:
     copy and quarter before the copies are joined to their store and film, so the joins see one
     row per copy and quarter whatever the rental volume.
     """
-    rentals = (current_rentals(t)
+    # Both measures need every rental's current copy, so they share one reduction of the feed
+    # (identical subplans: the exchange is computed once and reused).
+    current = current_rentals(t)
+    rentals = (current
                .groupBy("inventory_id", F.year("rental_date").alias("year"), F.quarter("rental_date").alias("quarter"))
                .agg(F.count(F.lit(1)).alias("rentals"), F.lit(None).cast("decimal(28,2)").alias("revenue")))
     paid = (t.payment.where(F.col("rental_id").isNotNull())
             .groupBy("rental_id", F.year("payment_date").alias("year"), F.quarter("payment_date").alias("quarter"))
             .agg(F.sum("amount").alias("revenue")))
-    copies = current_rentals(t, only=paid).select("rental_id", "inventory_id")
+    copies = current.select("rental_id", "inventory_id")
     revenue = (paid.join(copies, "rental_id").groupBy("inventory_id", "year", "quarter")
                .agg(F.lit(0).cast("bigint").alias("rentals"), F.sum("revenue").cast("decimal(28,2)").alias("revenue")))
     films = t.dimension("film").select("film_id", "category_name")
