@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopwindow.functions.dates import (as_date, as_timestamp, in_range, micros_between, month_bounds,
+from shopwindow.functions.dates import (as_date, in_range, micros_between, month_bounds,
                                         quarter_bounds, ts_literal, year_bounds)
 from shopwindow.functions.numeric import round_ratio
 from shopwindow.operators.changefeed import current_state
