@@ -21,6 +21,7 @@ from shopwindow.functions.dates import (as_date, in_range, micros_between, month
 from shopwindow.functions.numeric import round_ratio
 from shopwindow.operators.changefeed import current_state
 from shopwindow.operators.numbering import global_row_number
+from shopwindow.operators.sequences import previous_in_key
 from shopwindow.operators.ranking import global_max_rows, max_with_ties, top_k
 from shopwindow.sources.tables import Tables
 
@@ -818,6 +819,38 @@ FROM x LEFT JOIN customers c ON c.cust_id = x.customer_id
 """
 
 
+def customer_rental_gaps(spark: SparkSession, source, as_of=None, accuracy: int = 10_000) -> DataFrame:
+    """Per customer, the typical and the longest wait between consecutive rentals, in days.
+
+    Rentals are current versions dated at or before ``as_of`` (all when omitted).  Each rental
+    after a customer's first is paired with the latest earlier rental of that customer; the
+    median is the lower median of those gaps (the smallest gap with at least half of the gaps
+    at or below it), exact for customers with fewer than ``accuracy`` rentals and within
+    1/``accuracy`` in rank above that.  Days are rounded half away from zero to 2 places.
+    Customers with a single rental get no gap figures.
+
+    Consecutive rentals are found with ``previous_in_key``, which never gathers one customer's
+    rentals into one task, and the median is a bounded-size sketch combined map-side, so a
+    customer holding a large share of all rentals costs no more memory than any other.
+    """
+    t = Tables.of(spark, source)
+    current = current_rentals(t)
+    if as_of is not None:
+        current = current.where(F.col("rental_date") <= ts_literal(as_of))
+    dated = current.where(F.col("customer_id").isNotNull()).select("customer_id", "rental_date")
+    paired = previous_in_key(dated, "customer_id", "rental_date", "previous_date")
+    gap = micros_between(F.col("previous_date"), F.col("rental_date"))
+    per_customer = (paired.groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("rentals"),
+                         F.percentile_approx(gap, 0.5, accuracy).alias("_median"),
+                         F.max(gap).alias("_longest")))
+    day = F.lit(DAY_MICROS)
+    return (per_customer.select("customer_id", F.col("rentals").cast("bigint").alias("rentals"),
+                                round_ratio(F.col("_median"), day, 2, 0, 0).alias("median_gap_days"),
+                                round_ratio(F.col("_longest"), day, 2, 0, 0).alias("longest_gap_days"))
+            .orderBy("customer_id"))
+
+
 def rewards_report(spark: SparkSession, source, as_of=None, min_monthly_purchases: int = 7,
                    min_dollar_amount_purchased: float = 20.00) -> DataFrame:
     """Customers who met a purchase count and a spend in the calendar month three months before ``as_of``."""
