@@ -60,3 +60,23 @@ def test_customer_gaps_equal_a_direct_computation(spark, sf01):
     got = {r.customer_id: (r.rentals, r.median_gap_days, r.longest_gap_days)
            for r in rental.customer_rental_gaps(spark, sf01).collect()}
     assert got == want
+
+
+def test_random_inputs_match_plain_lag(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.one_of(st.none(), st.sampled_from([1, 1, 1, 1, 2, 3])),   # key 1 dominates
+                    st.one_of(st.none(), st.integers(-5, 20)))
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=40), st.integers(1, 6))
+    def check(rows, pieces):
+        df = spark.createDataFrame(rows, "k long, v long")
+        got = previous_in_key(df, "k", "v", "prev", partitions=pieces)
+        valid = df.where("k IS NOT NULL AND v IS NOT NULL")
+        want = _plain_lag(valid, "k", "v", "prev").unionByName(
+            df.where("k IS NULL OR v IS NULL").withColumn("prev", F.lit(None).cast("long")))
+        assert _rows(got) == _rows(want)
+
+    check()
