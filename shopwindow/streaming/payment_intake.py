@@ -1,10 +1,13 @@
 """Validate payment requests continuously and append accepted ones to payment.
 
 Every micro-batch records its outcomes in a ledger partitioned by batch id.  A replayed batch
-finds its ledger partition and reuses those outcomes instead of deciding again; intake_ids
-already decided in earlier batches are skipped; and ledger payments already present in payment
-(by payment_id) are not appended again.  So a re-sent intake_id or a replayed batch is applied
-once, and new payment_ids are always above every earlier one.
+finds its ledger partition and reuses those outcomes instead of deciding again, and ledger
+payments already present in payment (by payment_id) are not appended again.  Re-sent
+intake_ids are dropped by the stream's own de-duplication state, which is keyed, kept in the
+checkpoint and restored with it, so no batch scans the growing ledger for earlier ids (for a
+large state, use the RocksDB state store provider).  New payment_ids are always above every
+earlier one: the highest id assigned so far is read from the latest ledger batch that accepted
+a request, and only payments above it are scanned.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwindow.plans.changes import OUTCOME_COLUMNS, intake_outcomes, payments_from_outcomes, validate_intake
+from shopwindow.sources import fs
 from shopwindow.sources.store import TableStore
 from shopwindow.sources.tables import read_table, read_table_stream
 from shopwindow.streaming.common import default_locations, run_stream
@@ -21,6 +25,22 @@ LEDGER = "payment_intake_outcome"
 QUARANTINE = "payment_intake_quarantine"
 
 
+def assigned_high_water(store: TableStore):
+    """The highest payment_id the ledger assigned, from the latest batch with an accepted request.
+
+    Ids grow with the batch id, so only that batch's folder is read; batch folders are found
+    by listing the ledger, not by scanning it.
+    """
+    names = fs.list_names(store.spark, store.path(LEDGER))
+    batches = sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")), reverse=True)
+    ledger = store.read(LEDGER)
+    for batch_id in batches:
+        top = ledger.where(F.col("batch_id") == batch_id).agg(F.max("payment_id")).first()[0]
+        if top is not None:
+            return top
+    return None
+
+
 def apply_intake_batch(store: TableStore, customers: DataFrame, batch: DataFrame, epoch: int,
                        staff_id: int | None) -> None:
     ledger_exists = store.exists(LEDGER)
@@ -30,11 +50,10 @@ def apply_intake_batch(store: TableStore, customers: DataFrame, batch: DataFrame
         fresh = batch.dropDuplicates(["intake_id"])
         payments = store.read("payment")
         if ledger_exists:
-            fresh = fresh.join(ledger.select("intake_id"), "intake_id", "left_anti")
             # Only payments above the highest id this stream assigned can raise the floor; as a
             # literal the bound reaches the Parquet scan, which skips row groups by statistics
             # instead of reading every payment_id in every micro-batch.
-            assigned = ledger.agg(F.max("payment_id")).first()[0]
+            assigned = assigned_high_water(store)
             if assigned is not None:
                 payments = payments.where(F.col("payment_id") > F.lit(assigned))
             floor = F.greatest(F.lit(assigned).cast("bigint"), payments.agg(F.max("payment_id")).scalar())
@@ -59,7 +78,7 @@ def start_payment_intake_stream(spark: SparkSession, source: str, store: TableSt
     if not store.exists("payment"):
         store.overwrite("payment", read_table(spark, source, "payment"))
     customers = read_table(spark, source, "customers")
-    intake = read_table_stream(spark, source, "payment_intake", max_files_per_trigger)
+    intake = read_table_stream(spark, source, "payment_intake", max_files_per_trigger).dropDuplicates(["intake_id"])
     writer = (intake.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, epoch: apply_intake_batch(store, customers, df, epoch, staff_id)))
     return run_stream(writer, available_now)

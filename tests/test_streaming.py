@@ -97,10 +97,13 @@ def test_intake_stream_applies_each_intake_once(spark, sf01, scratch):
     _copy_dims(spark, sf01, src, ["customers", "payment"])
     intake = t.payment_intake
     first, second = intake.where(F.col("intake_id") % 2 == 0), intake.where(F.col("intake_id") % 2 == 1)
-    _split(spark, src, "payment_intake", [first, second, first.limit(50)])   # the last file re-sends requests
+    _split(spark, src, "payment_intake", [first, first.limit(50)])   # the second file re-sends requests
     store = TableStore(spark, os.path.join(scratch, "out"))
     ckpt = os.path.join(scratch, "ckpt")
     payment_intake.start_payment_intake_stream(spark, src, store, ckpt, max_files_per_trigger=1)
+    # stop, then restart from the checkpoint with more files, one of them re-sending again
+    _split(spark, src, "payment_intake", [first, first.limit(50), second, second.limit(30)])
+    payment_intake.start_payment_intake_stream(spark, src, store, ckpt, max_files_per_trigger=1)
     out = store.read(payment_intake.LEDGER)
     assert out.count() == intake.select("intake_id").distinct().count()
     batch = changes.intake_outcomes(changes.validate_intake(intake, t.customers), F.lit(0))
