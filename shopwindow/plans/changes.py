@@ -133,9 +133,15 @@ def payer_lookup(customers: DataFrame) -> DataFrame:
             .groupBy("payer_name").agg(F.min("cust_id").alias("customer_id")))
 
 
-def validate_intake(intake: DataFrame, customers: DataFrame) -> DataFrame:
-    """(intake_id, reason, customer_id, amount, paid_on) per distinct intake_id; reason NULL when valid."""
-    rows = intake.dropDuplicates(["intake_id"]).join(payer_lookup(customers), "payer_name", "left")
+def validate_intake(intake: DataFrame, customers: DataFrame | None = None,
+                    lookup: DataFrame | None = None) -> DataFrame:
+    """(intake_id, reason, customer_id, amount, paid_on) per distinct intake_id; reason NULL when valid.
+
+    Payers are resolved through ``payer_lookup(customers)``, or through an already built
+    ``lookup`` (a job validating many batches builds it once).
+    """
+    names = lookup if lookup is not None else payer_lookup(customers)
+    rows = intake.dropDuplicates(["intake_id"]).join(names, "payer_name", "left")
     text = F.trim(F.col("amount_text"))
     amount = text.try_cast("decimal(18,2)")
     amount_ok = text.rlike(AMOUNT_PATTERN) & (amount > 0)

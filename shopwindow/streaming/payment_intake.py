@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwindow.plans.changes import OUTCOME_COLUMNS, intake_outcomes, payments_from_outcomes, validate_intake
+from shopwindow.plans.changes import (OUTCOME_COLUMNS, intake_outcomes, payer_lookup, payments_from_outcomes,
+                                     validate_intake)
 from shopwindow.sources import fs
 from shopwindow.sources.store import TableStore
 from shopwindow.sources.tables import read_table, read_table_stream
@@ -41,8 +42,12 @@ def assigned_high_water(store: TableStore):
     return None
 
 
-def apply_intake_batch(store: TableStore, customers: DataFrame, batch: DataFrame, epoch: int,
+def apply_intake_batch(store: TableStore, payers: DataFrame, batch: DataFrame, epoch: int,
                        staff_id: int | None) -> None:
+    """Decide one micro-batch (or reuse its ledger on replay) and append its accepted payments.
+
+    ``payers`` is the staged name-to-customer lookup (see ``payer_lookup``).
+    """
     ledger_exists = store.exists(LEDGER)
     ledger = store.read(LEDGER) if ledger_exists else None
     replay = ledger_exists and ledger.where(F.col("batch_id") == epoch).limit(1).count() > 0
@@ -59,7 +64,7 @@ def apply_intake_batch(store: TableStore, customers: DataFrame, batch: DataFrame
             floor = F.greatest(F.lit(assigned).cast("bigint"), payments.agg(F.max("payment_id")).scalar())
         else:
             floor = payments.agg(F.max("payment_id")).scalar()
-        outcomes = intake_outcomes(validate_intake(fresh, customers), floor).withColumn("batch_id", F.lit(epoch))
+        outcomes = intake_outcomes(validate_intake(fresh, lookup=payers), floor).withColumn("batch_id", F.lit(epoch))
         store.replace_partitions(LEDGER, outcomes, ["batch_id"])
     decided = store.read(LEDGER).where(F.col("batch_id") == epoch)
     store.replace_partitions(QUARANTINE, decided.where(F.col("status") == "rejected")
@@ -77,11 +82,16 @@ def start_payment_intake_stream(spark: SparkSession, source: str, store: TableSt
                                 available_now: bool = True):
     if not store.exists("payment"):
         store.overwrite("payment", read_table(spark, source, "payment"))
-    customers = read_table(spark, source, "customers")
+    # the payer lookup is built once per start and staged, not re-aggregated in every batch;
+    # a run that processes what is present and stops removes its staged copy afterwards
+    payers, staged = store.staged(payer_lookup(read_table(spark, source, "customers")), "payer_lookup")
     intake = read_table_stream(spark, source, "payment_intake", max_files_per_trigger).dropDuplicates(["intake_id"])
     writer = (intake.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, epoch: apply_intake_batch(store, customers, df, epoch, staff_id)))
-    return run_stream(writer, available_now)
+              .foreachBatch(lambda df, epoch: apply_intake_batch(store, payers, df, epoch, staff_id)))
+    query = run_stream(writer, available_now)
+    if available_now:
+        store.drop_staged(staged)
+    return query
 
 
 def payment_intake_stream(spark: SparkSession, source: str, store: TableStore | None = None,
