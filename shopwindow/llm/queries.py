@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwindow.llm import chat_format, exact_dedup, phrase_index, poisson_mix, simhash_dedup, token_store
+from shopwindow.llm import arc_convert, chat_format, exact_dedup, host_trust, phrase_index, pii_segments, poisson_mix, quality_votes, simhash_dedup, token_store
 from shopwindow.llm.common import table
 from shopwindow.session import scratch_folder
 
@@ -30,6 +30,23 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
                         F.size(F.array_except(near, "items")).cast("long").alias("n_items_near"))
 
 
+def held_out(id_column: str = "doc_id") -> Column:
+    """A third of the documents, never learned from: the remainder of their id's checksum is 1."""
+    return F.crc32(F.col(id_column).cast("string")) % 3 == 1
+
+
+def quality_model(spark: SparkSession, root: str, documents: DataFrame) -> quality_votes.VoteModel:
+    """Learned from the quality labels of the documents that are not held out."""
+    return quality_votes.train(documents, table(spark, root, "labels").where(~held_out()))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document."""
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    scored = quality_votes.with_score(documents, quality_model(spark, root, documents))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The documents repeated so that large and small sources are evened out, in random order."""
     return poisson_mix.mix(table(spark, root, "documents"))
@@ -61,3 +78,34 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
                        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"), "formatted")
+
+
+PAGE_HEADER = "X-Page-Id"
+
+
+def archived_pages(spark: SparkSession, arc_path: str) -> DataFrame:
+    """Convert ARC files of pages, numbered by an HTTP header, to WARC, and report each page from the new files."""
+    path = scratch_folder(spark, "warc")
+    arc_convert.convert(spark, arc_path, path, PAGE_HEADER)
+    return arc_convert.read_warcs(spark, path, PAGE_HEADER).where("warc_type in ('response', 'revisit')").select(
+        F.col("rank").alias("page_id"), "payload_bytes", "payload_digest", F.col("warc_type").alias("record_type"),
+        F.col("refers_to_rank").alias("refers_to"), "record_id", "uri")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data in every document: counts by kind, and all spans as text."""
+    found = pii_segments.with_personal_data(table(spark, root, "documents"))
+    fixed = F.filter("spans", lambda s: s["by_pattern"])
+    count = lambda kind: F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *[count(k) for k in pii_segments.PATTERN_KINDS],
+                        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+URL_RULES = (host_trust.Rule("block", "net", "/"), host_trust.Rule("allow", "example.net", "/en/"),
+             host_trust.Rule("block", "example.com", "/de/"), host_trust.Rule("allow", "org", "/fr/"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page is allowed, by the rules or by its host's neighbourhood."""
+    return host_trust.judge_pages(table(spark, root, "pages"), URL_RULES)
