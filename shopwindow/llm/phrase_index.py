@@ -1,6 +1,6 @@
 """Find test passages in training documents with a positional inverted index.
 
-Documents are indexed in blocks of about a million words, one stored row per block.  A word's
+Documents are indexed in blocks of about half a million words, one stored row per block.  A word's
 place is its number within the block, with gaps between documents, and the index keeps for
 every test term the ordered places where it occurs.  A phrase is found by shifting each term's
 list back by the term's offset in the phrase and intersecting, starting from the rarest terms,
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shopwindow.llm.common import staged, texts_of
 
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 PASS_BYTES = 32 << 20  # text of the test items that one pass holds in memory
 # A-Z become a-z; every other ASCII character but a-z and 0-9 separates words
 _TABLE = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))

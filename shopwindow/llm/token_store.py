@@ -12,62 +12,100 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopwindow.llm.common import texts_of
-
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 2000
-CACHED_PIECES = 200_000
+BATCH_ROWS = 1000  # documents encoded together
+CACHED_PIECES = 300_000
 CACHED_CHARS = 64
 # the characters with Unicode's White_Space property
-_SPACE = re.escape("".join(map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-                                     0x2028, 0x2029, 0x202F, 0x205F, 0x3000))))
+_SPACE = "".join(map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 # A byte-level tokenizer never joins characters across these pieces: a word takes one space
 # before it, and of a longer run of white space the last character goes to what follows.
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_MARK = "\x01"  # between the pieces of a text
+# texts whose pieces are more than words after single spaces and line ends
+_UNUSUAL = f"[ \n][ \n]|[{_SPACE.replace(' ', '').replace(chr(10), '')}]"
 
 
-def piecewise_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids as little-endian 32-bit integers.
+@lru_cache(maxsize=1)
+def piecewise_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.LargeListArray]:
+    """A function from an array of texts to the list of each one's ids; NULL counts as empty.
 
-    For byte-level BPE tokenizers.  The tokenizer encodes each distinct piece of text once and
-    its ids are remembered, which gives the ids of the whole text several times faster.  A text
-    that contains the string of a special token is encoded as a whole.
+    For byte-level BPE tokenizers.  Arrow cuts the texts into pieces and numbers the distinct
+    ones; the tokenizer encodes each of those once, and the ids of the first ones seen are
+    remembered, frequent words among them, as long as the Python process lives.  A text with
+    the string of a special token, or with the mark between pieces, is encoded as a whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    known: dict[str, bytes] = {}
+    special = "|".join(re.escape(t) for t in [_MARK, *(t.content for t in tokenizer.get_added_tokens_decoder().values())])
+    known: dict[str, bytes] = {"": b""}
 
     def ids(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(text: str) -> bytes:
-        if any(s in text for s in special):
-            return ids([text])[0]
-        pieces = _PIECES.findall(text)
-        try:
-            return b"".join([known[p] for p in pieces])
-        except KeyError:
-            new = list(set(pieces) - known.keys())
-        if len(known) + len(new) > CACHED_PIECES:
-            known.clear()
-            new = list(set(pieces))
-        known.update(zip(new, ids(new)))
-        out = b"".join([known[p] for p in pieces])
-        for p in new:
-            if len(p) > CACHED_CHARS:
-                del known[p]
-        return out
+    line_end = np.frombuffer(ids(["\n"])[0], "<u4")[0]
+
+    def word_ids(words: list[str]) -> list[bytes]:
+        """As ``ids``, but in one go: as lines of one text, whose line ends are tokens of their own."""
+        data = ids(["\n".join([*words, ""])])[0]
+        cuts = (4 * np.flatnonzero(np.frombuffer(data, "<u4") == line_end)).tolist()
+        return [data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], cuts)]
+
+    def lookup(pieces: list[str]) -> list[bytes]:
+        found = list(map(known.get, pieces))
+        missing = [n for n, f in enumerate(found) if f is None]
+        parts = []
+        for p in map(pieces.__getitem__, missing):
+            # a word and one punctuation mark after it are encoded apart
+            apart = not p[-1].isalnum() and p[p[0] == " ":-1].isalpha()
+            parts.append((p[:-1], p[-1]) if apart else (p, ""))
+        new = {p for pair in parts for p in pair} - known.keys()
+        blank, words = [p for p in new if p.isspace()], [p for p in new if not p.isspace()]
+        fresh = dict(zip(blank + words, ids(blank) + word_ids(words)))
+        room = CACHED_PIECES - len(known)
+        if room > 0:
+            known.update((p, f) for p, f in islice(fresh.items(), room) if len(p) <= CACHED_CHARS)
+        for n, (word, mark) in zip(missing, parts):
+            found[n] = (fresh.get(word) or known[word]) + (fresh.get(mark) or known[mark])
+        return found
+
+    def encode(texts: pa.Array) -> pa.LargeListArray:
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = np.flatnonzero(pc.match_substring_regex(texts, special).to_numpy(zero_copy_only=False))
+        if len(whole):
+            n, parts = int(whole[0]), []
+            if n:
+                parts.append(encode(texts[:n]))
+            parts.append(pa.array([np.frombuffer(ids([texts[n].as_py()])[0], "<i4")], pa.large_list(pa.int32())))
+            return pa.concat_arrays([*parts, encode(texts[n + 1:])])
+        marked = pc.replace_substring(pc.replace_substring(texts, " ", _MARK + " "), "\n", f"{_MARK}\n{_MARK}")
+        unusual = pc.match_substring_regex(texts, _UNUSUAL)
+        if pc.any(unusual).as_py():
+            cut = [_MARK.join(_PIECES.findall(t)) for t in texts.filter(unusual).to_pylist()]
+            marked = pc.replace_with_mask(marked, unusual, pa.array(cut, pa.large_string()))
+        pieces = pc.split_pattern(marked, _MARK)
+        numbered = pieces.flatten().dictionary_encode()
+        found = lookup(numbered.dictionary.to_pylist())
+        ends = np.cumsum([0, *(len(f) // 4 for f in found)])
+        each = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        tokens = each.take(numbered.indices)
+        upto = np.concatenate([[0], np.cumsum(np.diff(ends)[numbered.indices.to_numpy()])])
+        cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False))])
+        return pa.LargeListArray.from_arrays(pa.array(upto[cuts], pa.int64()), tokens.flatten())
 
     return encode
 
@@ -82,7 +120,6 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer_json)
-    end = np.array([end_id], "<u4").tobytes()
     rows = documents.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"),
                             *[F.col(f"`{c}`").alias(f"_kept{i}") for i, c in enumerate(keep)])
     schema = rows.select("_id", F.lit(0).alias("part"), F.lit(0).cast("long").alias("part_start"),
@@ -93,13 +130,14 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
         encode = piecewise_encoder(shared.value)
         part, before = TaskContext.get().partitionId(), 0
         for whole in batches:
-            for at in range(0, whole.num_rows, PAGE_ROWS):
-                b = whole.slice(at, PAGE_ROWS)
-                lists = [encode(t) + end for t in texts_of(b.column(1))]
-                counts = np.array([len(x) // 4 for x in lists], np.int64)
+            for at in range(0, whole.num_rows, BATCH_ROWS):
+                b = whole.slice(at, BATCH_ROWS)
+                lists = encode(b.column(1))
+                upto = lists.offsets.to_numpy()
+                counts = np.diff(upto) + 1
                 ends = np.cumsum(counts)
-                offsets = np.concatenate([[0], ends]).astype(np.int32)
-                tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(lists), "<i4")))
+                tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),
+                                                  pa.array(np.insert(lists.values.to_numpy(), upto[1:], end_id)))
                 yield pa.RecordBatch.from_arrays(
                     [b.column(0), pa.array(np.full(len(lists), part, np.int32)), pa.array(before + ends - counts),
                      pa.array(counts.astype(np.int32)), tokens, *b.columns[2:]], names=schema.names)

@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,7 +47,8 @@ def encode():
 @given(st.lists(st.sampled_from([" ", "  ", "\n", "\n\n ", "\t", "\xa0", " ", "　", "\x1c", "\x85", "​", "it's", "'s", "Ab9", "é", "½", "²x",
                                  "_", "...", "漢字", "🙂", "<|endoftext|>", "\x00", "é"]), max_size=12).map("".join) | st.text(max_size=40))
 def test_piecewise_ids_equal_whole_text_ids(tokenizer, encode, text):
-    assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encode(pa.array(["a b", text, None, text + "\n"])).to_pylist() == [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in ("a b", text, "", text + "\n")]
 
 
 def test_token_files_hold_every_document_in_order(spark, scratch, tokenizer):
