@@ -29,10 +29,9 @@ def source_rates(documents: DataFrame, weights: dict[str, float] | None = None,
         named = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.lit(None)
         weight = F.coalesce(F.try_element_at(named, F.coalesce("source", F.lit(""))).cast("double"), F.lit(0.0))
     sizes = staged(sizes.withColumn("weight", weight), "source-sizes")
-    total = sizes.agg(F.sum("weight").alias("all_weight"), F.sum("documents").alias("all_documents"))
-    rates = sizes.crossJoin(F.broadcast(total)).withColumn(  # one row
-        "share", F.coalesce(F.try_divide("weight", "all_weight"), F.lit(0.0))).withColumn(
-        "rate", F.col("share") * F.col("all_documents") * epochs / F.col("documents"))
+    weights_sum, rows = sizes.agg(F.sum("weight"), F.sum("documents")).first()
+    share = F.col("weight") / weights_sum if weights_sum else F.lit(0.0)
+    rates = sizes.withColumn("share", share).withColumn("rate", F.col("share") * (rows or 0) * epochs / F.col("documents"))
     # P(k) = P(k-1) * rate / k, in logarithms so that large rates do not underflow; the last
     # count lies 12 standard deviations out, beyond the resolution of the hashed point
     last = F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 20).cast("int")
