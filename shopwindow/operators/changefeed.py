@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 
 def current_state(feed: DataFrame, key: str, version: str) -> DataFrame:
-    """One row per ``key``: all columns of the row with the greatest ``version``."""
+    """One row per ``key``: all columns of the row with the greatest ``version``.
+
+    Each column is reduced by itself, so columns that a report does not use are never read.
+    Rows of one key and version must be copies of each other.
+    """
     others = [c for c in feed.columns if c != key]
     latest = (feed.where(F.col(key).isNotNull())
               .groupBy(key)
-              .agg(F.max_by(F.struct(*others), version).alias("_row")))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+              .agg(*[(F.max(c) if c == version else F.max_by(c, version)).alias(c) for c in others]))
+    return latest.select(key, *others)
 
 
 def merge_state(state: DataFrame, feed_slice: DataFrame, key: str, version: str) -> DataFrame:

@@ -13,15 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopwindow.session import scratch_folder
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's index in its partition in the low 33 bits
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_num",
                       partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order``, which must be a total order.
+    """Add ``name`` = 1-based position of each row in ``order``; equal rows are numbered in any order.
 
-    With a total order the range partitioning and the in-task order are deterministic, so a
-    task recomputed after an executor loss produces the same numbers.
+    Range bounds come from a sample, so planning the same partitioning twice can cut it
+    differently.  The partitioned rows are therefore written once to the shared checkpoint
+    folder, and both the partition sizes and the numbers come from those files.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -29,6 +32,9 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     tagged = (ordered.withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    path = scratch_folder(spark, "numbered-rows")
+    tagged.write.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

@@ -12,26 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopwindow.session import scratch_folder
+
 
 def previous_in_key(df: DataFrame, key: str, order: str, out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``order`` value of an earlier row of the same ``key`` (NULL for the first).
 
     Rows are ordered by ``order`` within a key; rows with equal ``order`` values see each other
     in an arbitrary but consistent order, so their difference is 0 either way.  Rows with a
-    NULL key or order are returned with a NULL ``out``.  ``df`` must be deterministic (no
-    arbitrary de-duplication or sampling): it is read more than once.
-
-    The piece of a row is its range partition.  A range repartition with an explicit count is
-    never coalesced or split by adaptive execution, and its bounds come from a sample seeded
-    by input partition, so the lag, the piece ends and any recomputation after an executor
-    loss all see the same pieces.  Pass only the columns needed: the rows are shuffled once
-    by range and, in pieces bounded by a partition, once more for the window.
+    NULL key or order are returned with a NULL ``out``.
+
+    The piece of a row is its range partition.  Range bounds come from a sample, so the pieces
+    are written once to the shared checkpoint folder; the lag and the piece ends both read those
+    files.  Pass only the columns needed.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     valid = df.where(F.col(key).isNotNull() & F.col(order).isNotNull())
     rest = df.where(F.col(key).isNull() | F.col(order).isNull()).withColumn(out, F.lit(None).cast(df.schema[order].dataType))
     pieces = valid.repartitionByRange(n, key, order).withColumn("_piece", F.spark_partition_id())
+    path = scratch_folder(spark, "sequence-pieces")
+    pieces.write.parquet(path)
+    pieces = spark.read.schema(pieces.schema).parquet(path)
     in_piece = Window.partitionBy(key, "_piece").orderBy(order)
     lagged = pieces.withColumn(out, F.lag(order).over(in_piece))
     # one row per (key, piece): the piece's last value, and the previous piece's last value

@@ -122,7 +122,7 @@ SELECT DISTINCT * FROM rental QUALIFY ROW_NUMBER() OVER (PARTITION BY rental_id
 # -- payment intake -----------------------------------------------------------------------------
 # accepted payment methods, exact text
 PAYMENT_METHODS = ["Credit Card", "Cash", "Mobile Payment"]
-AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 INTAKE_REASONS = ["bad_method", "unknown_payer", "bad_amount", "missing_date"]
 
 
@@ -181,14 +181,15 @@ def payment_intake_load(spark: SparkSession, source, store: TableStore | None =
                         quarantine: str = "payment_intake_quarantine", strict: bool = False) -> DataFrame:
     """Validate payment requests, append accepted ones to payment with new ids, quarantine the rest.
 
-    Idempotent: intake_ids already in the outcome ledger are not decided again, and ledger
-    payments already present in payment (by payment_id) are not appended again, so a rerun
-    after a stop between the two writes completes the work without duplicates.  With
+    Idempotent: intake_ids already in the outcome ledger are not decided again, and the ledger's
+    refusals and payments are appended only where quarantine and payment lack them, so a rerun
+    after a stop between the writes completes the work without duplicates.  With
     ``strict`` any rejected request refuses the whole batch: no payment, outcome or quarantine
     row is written, and the first reasons are raised.
     """
     t = Tables.of(spark, source)
     store = _store(spark, store, "payment_intake_load")
+    t = t.updated_by(store)
     _seed(store, "payment", t)
     intake = t.payment_intake
     floor = store.read("payment").agg(F.max("payment_id")).scalar()
@@ -205,7 +206,10 @@ def payment_intake_load(spark: SparkSession, source, store: TableStore | None =
             raise ValueError(f"payment batch refused; first rejected requests: {sample}")
     store.append(outcomes_table, fresh)
     ledger = store.read(outcomes_table)
-    store.append(quarantine, fresh.where(F.col("status") == "rejected").drop("payment_id", "customer_id", "amount"))
+    refused = ledger.where(F.col("status") == "rejected").drop("payment_id", "customer_id", "amount")
+    if store.exists(quarantine):
+        refused = refused.join(store.read(quarantine).select("intake_id"), "intake_id", "left_anti").select(*refused.columns)
+    store.append(quarantine, refused)
     store.drop_staged(staging)
     pending = payments_from_outcomes(ledger, staff_id).join(store.read("payment").select("payment_id"),
                                                             "payment_id", "left_anti")
@@ -261,6 +265,7 @@ def add_films(spark: SparkSession, source, titles, release_year: int | None = No
     """Append new titles to film with generated ids and the standard new-release terms."""
     t = Tables.of(spark, source)
     store = _store(spark, store, "add_films")
+    t = t.updated_by(store)
     rows = new_film_rows(spark, t.film, titles, release_year, language)
     _seed(store, "film", t)
     top = t.film.agg(F.max("film_id")).scalar()
@@ -291,6 +296,7 @@ def customer_purge_cascade(spark: SparkSession, source, doomed: DataFrame, store
     """
     t = Tables.of(spark, source)
     store = _store(spark, store, "customer_purge_cascade")
+    t = t.updated_by(store)
     customers, rentals, payments = purge_plan(t, doomed)
     report = (t.customers.join(customers, "cust_id", "left_semi").groupBy(F.col("cust_id").alias("id")).count()
               .select(F.lit("customers").alias("table_name"), "id", F.col("count").alias("rows_removed"))
@@ -322,6 +328,7 @@ def customer_batch_insert(spark: SparkSession, source, batch: DataFrame, store:
     """Append batch rows whose cust_id is NULL or new and first (lowest seq) in the batch."""
     t = Tables.of(spark, source)
     store = _store(spark, store, "customer_batch_insert")
+    t = t.updated_by(store)
     columns = t.customers.columns
     added = insert_skip_conflicts(t.customers, batch, "cust_id", [F.col("seq")] + [F.col(c) for c in columns])
     _seed(store, "customers", t)
@@ -336,6 +343,7 @@ def update_customer_profile(spark: SparkSession, source, updates: DataFrame, as_
     """Apply name and email updates; stamp last_update = as_of only on rows that really changed."""
     t = Tables.of(spark, source)
     store = _store(spark, store, "update_customer_profile")
+    t = t.updated_by(store)
     updated = update_with_stamp(t.customers, updates, "cust_id", ["cust_first_name", "cust_last_name", "cust_email"],
                                 "last_update", ts_literal(as_of))
     store.overwrite("customers", _clustered(updated, "cust_id"))
@@ -358,7 +366,7 @@ def patch_cells(table: DataFrame, patches: DataFrame, key: str) -> tuple[DataFra
         bad = (F.col("column_name") == name) & F.col("value_text").isNotNull() & \
             F.col("value_text").try_cast(dtype).isNull()
         unusable = bad if unusable is None else unusable | bad
-    reason = first_failure([("unknown_row", ~F.col("_row_ok")), ("unknown_column", ~known_column),
+    reason = first_failure([("unknown_row", ~F.col("_row_ok")), ("unknown_column", ~F.coalesce(known_column, F.lit(False))),
                             ("bad_value", unusable)])
     checked = known_rows.withColumn("reason", reason).drop("_row_ok")
     valid = checked.where(F.col("reason").isNull())
@@ -381,6 +389,7 @@ def patch_film_cells(spark: SparkSession, source, patches: DataFrame, store: Tab
     """Apply single-cell text patches to film; writes the patched film and the rejected patches."""
     t = Tables.of(spark, source)
     store = _store(spark, store, "patch_film_cells")
+    t = t.updated_by(store)
     patched, rejected = patch_cells(t.film, patches, "film_id")
     store.overwrite("film", _clustered(patched, "film_id"))
     store.overwrite("film_patch_rejects", rejected)
@@ -392,6 +401,7 @@ def add_record_ts(spark: SparkSession, source, table: str = "customers", as_of=N
     """Add a required record_ts date column, filled with ``as_of`` (default today) on every row."""
     t = Tables.of(spark, source)
     store = _store(spark, store, "add_record_ts")
+    t = t.updated_by(store)
     day = as_date(as_of or dt.date.today())
     store.overwrite(table, t[table].withColumn("record_ts", F.lit(day)))
     written = store.read(table)

@@ -365,7 +365,7 @@ def quarter_payment_summary(spark: SparkSession, source, as_of=None) -> DataFram
     return (t.payment.where(in_range(F.col("payment_date"), lo, hi, True))
             .agg(F.sum("amount").cast(DEC28).alias("total_amount"),
                  F.count(F.lit(1)).alias("total_payments"),
-                 F.avg("amount").cast("double").alias("average_payment")))
+                 F.try_divide(F.sum("amount").cast("double"), F.count("amount").cast("double")).alias("average_payment")))
 
 
 QUARTER_PAYMENT_SUMMARY_SQL = """
@@ -819,35 +819,37 @@ FROM x LEFT JOIN customers c ON c.cust_id = x.customer_id
 """
 
 
-def customer_rental_gaps(spark: SparkSession, source, as_of=None, accuracy: int = 10_000) -> DataFrame:
+def customer_rental_gaps(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Per customer, the typical and the longest wait between consecutive rentals, in days.
 
     Rentals are current versions dated at or before ``as_of`` (all when omitted).  Each rental
     after a customer's first is paired with the latest earlier rental of that customer; the
-    median is the lower median of those gaps (the smallest gap with at least half of the gaps
-    at or below it), exact for customers with fewer than ``accuracy`` rentals and within
-    1/``accuracy`` in rank above that.  Days are rounded half away from zero to 2 places.
-    Customers with a single rental get no gap figures.
-
-    Consecutive rentals are found with ``previous_in_key``, which never gathers one customer's
-    rentals into one task, and the median is a bounded-size sketch combined map-side, so a
-    customer holding a large share of all rentals costs no more memory than any other.
+    median is the lower median of those gaps: of n gaps in order, the one at place n / 2
+    rounded up.  Days are rounded half away from zero to 2 places.  Customers with a single
+    rental get no gap figures.
+
+    Neither step gathers one customer's rentals into one task: ``previous_in_key`` finds the
+    consecutive rentals, and the median is looked up by its place among all gaps, numbered in
+    the order of customer and length.
     """
     t = Tables.of(spark, source)
     current = current_rentals(t)
     if as_of is not None:
         current = current.where(F.col("rental_date") <= ts_literal(as_of))
     dated = current.where(F.col("customer_id").isNotNull()).select("customer_id", "rental_date")
-    paired = previous_in_key(dated, "customer_id", "rental_date", "previous_date")
-    gap = micros_between(F.col("previous_date"), F.col("rental_date"))
-    per_customer = (paired.groupBy("customer_id")
-                    .agg(F.count(F.lit(1)).alias("rentals"),
-                         F.percentile_approx(gap, 0.5, accuracy).alias("_median"),
-                         F.max(gap).alias("_longest")))
+    paired = previous_in_key(dated, "customer_id", "rental_date", "previous_date").select(
+        "customer_id", micros_between(F.col("previous_date"), F.col("rental_date")).alias("gap"))
+    # a customer's first rental has no gap and is ordered before the others
+    placed = global_row_number(paired, [F.col("customer_id"), F.col("gap").asc_nulls_first()], "place")
+    customers = placed.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rentals"), F.max("gap").alias("_longest"),
+        (F.min("place") + F.count("gap") - F.floor(F.count("gap") / 2)).cast("bigint").alias("place"))
+    middle = placed.select("customer_id", "place", F.col("gap").alias("_median"))
     day = F.lit(DAY_MICROS)
-    return (per_customer.select("customer_id", F.col("rentals").cast("bigint").alias("rentals"),
-                                round_ratio(F.col("_median"), day, 2, 0, 0).alias("median_gap_days"),
-                                round_ratio(F.col("_longest"), day, 2, 0, 0).alias("longest_gap_days"))
+    return (customers.join(middle, ["customer_id", "place"])
+            .select("customer_id", F.col("rentals").cast("bigint").alias("rentals"),
+                    round_ratio(F.col("_median"), day, 2, 0, 0).alias("median_gap_days"),
+                    round_ratio(F.col("_longest"), day, 2, 0, 0).alias("longest_gap_days"))
             .orderBy("customer_id"))
 
 

@@ -51,6 +51,7 @@ def rental_change_script(spark: SparkSession, source, plan: ChangeScenario,
                          store: TableStore | None = None) -> DataFrame:
     t = Tables.of(spark, source)
     store = store if store is not None else TableStore(spark, scratch_folder(spark, "rental_change_script"))
+    t = t.updated_by(store)
     when = ts_literal(plan.rental_date)
 
     # the lowest-numbered customer with at least min_activity rentals and payments

@@ -31,24 +31,6 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
-def input_bytes_at_most(df, limit: int) -> bool:
-    """Whether the files ``df`` reads total at most ``limit`` bytes (file metadata only).
-
-    Stops listing as soon as the limit is passed.  A DataFrame that reads no files (rows
-    built on the driver) counts as small; a negative limit means nothing is small.
-    """
-    if limit < 0:
-        return False
-    spark = df.sparkSession
-    total = 0
-    for name in df.inputFiles():
-        fs, hpath = _fs_and_path(spark, name)
-        total += int(fs.getFileStatus(hpath).getLen())
-        if total > limit:
-            return False
-    return True
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
@@ -70,8 +52,8 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a one-line file by writing a sibling and renaming it over the target."""
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new one-line file that appears at once and whole; an existing one is an error."""
     fs, hpath = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp-" + jvm.java.util.UUID.randomUUID().toString())
@@ -80,9 +62,8 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    if not fs.rename(tmp, hpath):
+    if fs.exists(hpath) or not fs.rename(tmp, hpath):
+        fs.delete(tmp, False)
         raise OSError(f"could not publish {path}")
 
 

@@ -1,9 +1,10 @@
 """A folder of Parquet tables with atomic replacement.
 
-Each table lives in ``<root>/<table>/<version>/`` and a one-line pointer file
-``<root>/<table>/_CURRENT`` names the version readers see.  A rewrite goes to a new version
-folder and the pointer moves only after Spark has committed every file, so a reader never sees
-a half-written table and a failed or repeated run leaves the published version untouched.
+Each table lives in ``<root>/<table>/<version>/``, and numbered one-line pointer files
+``<root>/<table>/_CURRENT.<n>`` name versions; readers see the one with the highest number.  A
+rewrite goes to a new version folder and its pointer is added only after Spark has committed
+every file.  No pointer is ever replaced or removed, so a stop at any moment leaves a whole
+table published, and of two writers with the same number the second fails.
 
 Publishing never deletes the previous version, so a reader that already resolved it keeps
 working.  ``vacuum`` removes old versions, and only those this store object wrote itself
@@ -29,8 +30,13 @@ class TableStore:
         self._written: set[str] = set()
 
     # -- locations ---------------------------------------------------------------------
+    def _last_pointer(self, name: str) -> int:
+        found = [n.removeprefix(POINTER + ".") for n in fs.list_names(self.spark, f"{self.root}/{name}") if n.startswith(POINTER + ".")]
+        return max((int(n) for n in found if n.isdigit()), default=0)
+
     def _pointer(self, name: str) -> tuple[str, list[str]] | None:
-        text = fs.read_text(self.spark, f"{self.root}/{name}/{POINTER}")
+        number = self._last_pointer(name)
+        text = fs.read_text(self.spark, f"{self.root}/{name}/{POINTER}.{number:012d}") if number else None
         if not text:
             return None
         version, _, parts = text.partition(";")
@@ -39,6 +45,10 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self._pointer(name) is not None
 
+    def names(self) -> list[str]:
+        """The tables this store holds."""
+        return [n for n in fs.list_names(self.spark, self.root) if not n.startswith("_") and self.exists(n)]
+
     def path(self, name: str) -> str:
         pointer = self._pointer(name)
         if pointer is None:
@@ -61,13 +71,14 @@ class TableStore:
         """Write ``df`` as a new version and publish it; returns the version path."""
         version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
+        number = self._last_pointer(name) + 1
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._written.add(path)
-        fs.write_text_atomic(self.spark, f"{self.root}/{name}/{POINTER}",
-                             version + ";" + ",".join(partition_by or []))
+        fs.publish_text(self.spark, f"{self.root}/{name}/{POINTER}.{number:012d}",
+                        version + ";" + ",".join(partition_by or []))
         return path
 
     def create(self, name: str, df: DataFrame, partition_by: list[str] | None = None,

@@ -94,6 +94,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = set(self._frames)
         self._small: dict[str, bool] = {}
 
     @classmethod
@@ -104,6 +105,10 @@ class Tables:
             return cls(spark, root=source)
         return cls(spark, frames=source)
 
+    def updated_by(self, store) -> "Tables":
+        """These tables as earlier jobs left them: those that ``store`` (a TableStore) holds now are read from it."""
+        return Tables(self.spark, self.root, self._frames | {name: store.read(name) for name in store.names()})
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.root is None:
@@ -121,7 +126,7 @@ class Tables:
         as small at run time.  A filter or projection applied after the hint keeps it.
         """
         df = self[name]
-        if name not in BOUNDED_ROWS or self.root is None:
+        if name not in BOUNDED_ROWS or self.root is None or name in self._given:
             return df
         if name not in self._small:
             path = table_path(self.spark, self.root, name)

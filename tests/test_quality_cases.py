@@ -66,24 +66,10 @@ def test_feed_validation_first_reason_wins(spark):
     assert out == {1: "unknown_copy", 2: "return_before_rental", 3: None}
 
 
-def test_flag_known_agrees_on_both_paths(spark):
-    """Small key tables are broadcast whole; larger ones go through the set of absent values."""
-    from shopwindow.sources.tables import MAX_BROADCAST_BYTES_KEY
-
+def test_flag_known_handles_repeats_and_nulls(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "d")], "k long, v string")
     keys = spark.createDataFrame([(1,), (3,), (3,), (None,), (9,)], "k long")
-    want = sorted([(1, "a", True), (2, "b", False), (2, "b", False), (3, "c", True), (None, "d", False)],
-                  key=str)
-    small = q.flag_known(rows, "k", keys, "k", "ok").select("k", "v", "ok").collect()
-    previous = spark.conf.get(MAX_BROADCAST_BYTES_KEY, None)
-    spark.conf.set(MAX_BROADCAST_BYTES_KEY, "-1")
-    try:
-        large = q.flag_known(rows, "k", keys, "k", "ok").select("k", "v", "ok").collect()
-        unbroadcast = q.flag_known(rows, "k", keys, "k", "ok", max_broadcast=0).select("k", "v", "ok").collect()
-    finally:
-        if previous is None:
-            spark.conf.unset(MAX_BROADCAST_BYTES_KEY)
-        else:
-            spark.conf.set(MAX_BROADCAST_BYTES_KEY, previous)
-    for got in (small, large, unbroadcast):
+    want = sorted([(1, "a", True), (2, "b", False), (2, "b", False), (3, "c", True), (None, "d", False)], key=str)
+    for values in (None, rows):
+        got = q.flag_known(rows, "k", keys, "k", "ok", values=values).select("k", "v", "ok").collect()
         assert sorted((tuple(r) for r in got), key=str) == want
