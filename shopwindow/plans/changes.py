@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwindow.functions.dates import as_date, ts_literal
 from shopwindow.operators.changefeed import current_state, merge_state
-from shopwindow.operators.changes import assign_ids, insert_skip_conflicts, update_with_stamp
+from shopwindow.operators.changes import assign_ids, delete_where, insert_skip_conflicts, update_with_stamp, with_defaults
 from shopwindow.operators.quality import first_failure, flag_known, flag_membership
 from shopwindow.session import scratch_folder
 from shopwindow.sources.schemas import schema_of
@@ -273,6 +274,54 @@ def add_films(spark: SparkSession, source, titles, release_year: int | None = No
     return store.read("film").where(F.col("film_id") > top).select(*FILM_COLUMNS_OUT)
 
 
+# -- sales changes -------------------------------------------------------------------------------
+def retire_product_line(spark: SparkSession, source, line: str, store: TableStore | None = None) -> DataFrame:
+    """Delete a product line: its products, and every sale line that names one; returns the sales that stay.
+
+    A product belongs to ``line`` when that is what remains of its subcategory without the
+    category's name and a space (taken literally, every occurrence).  Products without a
+    subcategory and sales of unknown products stay.  The table ``retired_rows`` reports how many
+    rows each table lost.
+    """
+    t = Tables.of(spark, source)
+    store = _store(spark, store, "retire_product_line")
+    t = t.updated_by(store)
+    own_name = F.replace(F.col("prod_subcategory"), F.concat("prod_category", F.lit(" ")), F.lit(""))
+    kept, retired = delete_where(t.products, own_name == line)
+    retired, _ = store.staged(retired, "retired_products")
+    ids = retired.select("prod_id").distinct()
+    lost = t.sales_fact.join(ids, "prod_id", "left_semi")
+    count = lambda df, name: df.agg(F.count(F.lit(1)).alias("rows_removed")).select(F.lit(name).alias("table_name"), "rows_removed")
+    store.overwrite("retired_rows", count(retired, "products").unionByName(count(lost, "sales_fact")))
+    # sales first: a rerun after a stop in between still finds the products that name them
+    store.overwrite("sales_fact", t.sales_fact.join(ids, "prod_id", "left_anti").select(*t.sales_fact.columns))
+    store.overwrite("products", kept)
+    return store.read("sales_fact")
+
+
+RETIRE_PRODUCT_LINE_SQL = """
+SELECT * FROM sales_fact WHERE prod_id NOT IN (
+  SELECT prod_id FROM products WHERE replace(prod_subcategory, prod_category || ' ', '') = 'Kits')
+"""
+
+
+def load_partial_sales(spark: SparkSession, batches: Sequence[DataFrame], as_of=None,
+                       store: TableStore | None = None) -> DataFrame:
+    """Append sales batches that may lack columns; returns the appended rows.
+
+    Columns match by name.  A missing quantity is 1, a missing date ``as_of`` (default: the
+    session's current date), a missing amount 0.00 and any other missing column NULL; a NULL
+    that a batch delivers stays NULL.
+    """
+    store = _store(spark, store, "load_partial_sales")
+    defaults = {"quantity_sold": F.lit(1), "time_id": F.lit(as_date(as_of)) if as_of else F.current_date(), "amount_sold": F.lit("0.00")}
+    columns = [(f.name, f.dataType.simpleString()) for f in schema_of("sales_fact").fields]
+    rows = reduce(DataFrame.unionByName, [with_defaults(b, columns, defaults) for b in batches])
+    added, _ = store.staged(rows, "partial_sales")
+    store.append("sales_fact", added)
+    return added
+
+
 # -- customer changes ------------------------------------------------------------------------------
 def purge_plan(t: Tables, doomed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(customer ids, rental ids, payment ids) to remove, all computed from the same input."""

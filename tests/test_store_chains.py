@@ -86,3 +86,19 @@ def test_current_state_reads_only_used_columns(spark, sf001):
     plan = rental.inventory_in_stock(spark, sf001)._jdf.queryExecution().toString()
     physical = plan[plan.index("== Physical Plan"):]
     assert "SortAggregate" not in physical and "staff_id" not in physical
+
+
+def test_retired_lines_and_partial_batches(spark, scratch):
+    rows = [(1, "A.", "A. Kits"), (2, "A.", "AB Kits"), (3, "A.", None), (4, "B", "B B Kits"), (5, "B", "kits")]
+    products = spark.createDataFrame(rows, "prod_id long, prod_category string, prod_subcategory string")
+    source = {"products": products, "sales_fact": frame(spark, "sales_fact", [{"prod_id": i, "cust_id": 1} for i in (1, 1, 2, 3, 4, 5, 99)])}
+    store = TableStore(spark, scratch + "/store")
+    assert sorted(r.prod_id for r in changes.retire_product_line(spark, source, "Kits", store).collect()) == [2, 3, 5, 99]
+    assert sorted(r.prod_id for r in store.read("products").collect()) == [2, 3, 5]
+    assert {r.table_name: r.rows_removed for r in store.read("retired_rows").collect()} == {"products": 2, "sales_fact": 3}
+    changes.retire_product_line(spark, source, "Kits", store)
+    assert {r.table_name: r.rows_removed for r in store.read("retired_rows").collect()} == {"products": 0, "sales_fact": 0}
+    batches = [spark.createDataFrame([(7, None)], "prod_id long, quantity_sold long"), spark.createDataFrame([(8,)], "prod_id long")]
+    added = {r.prod_id: r for r in changes.load_partial_sales(spark, batches, "2002-01-01", store).collect()}
+    assert added[7].quantity_sold is None and added[8].quantity_sold == 1 and str(added[8].time_id) == "2002-01-01" and added[8].amount_sold == 0
+    assert store.read("sales_fact").count() == 6
