@@ -26,7 +26,7 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 2000
 BATCH_ROWS = 1000  # documents encoded together
-CACHED_PIECES = 300_000
+CACHED_PIECES = 400_000
 CACHED_CHARS = 64
 # the characters with Unicode's White_Space property
 _SPACE = "".join(map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
