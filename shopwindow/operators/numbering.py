@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwindow.session import scratch_folder
+from shopwindow.session import staged
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's index in its partition in the low 33 bits
 
@@ -32,9 +32,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     tagged = (ordered.withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    path = scratch_folder(spark, "numbered-rows")
-    tagged.write.parquet(path)
-    tagged = spark.read.schema(tagged.schema).parquet(path)
+    tagged = staged(tagged, "numbered-rows")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

@@ -3,8 +3,8 @@
 ``lag`` over a window partitioned by a key moves every row of that key into one task, which
 fails or crawls when one key holds a large share of the rows.  Here the rows are range
 partitioned on (key, order) instead, so a heavy key is spread over several consecutive
-partitions; the lag is taken within each (key, partition) piece, and each piece's first row
-takes the last value of the key's previous piece from a small table with one row per piece.
+partitions; the window runs within each (key, partition) piece, and what the key's earlier pieces
+hold is added from a small table with at most one row per partition.
 """
 
 from __future__ import annotations
@@ -12,35 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwindow.session import scratch_folder
+from shopwindow.session import staged
 
 
-def previous_in_key(df: DataFrame, key: str, order: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the greatest ``order`` value of an earlier row of the same ``key`` (NULL for the first).
+def previous_in_key(df: DataFrame, key: str, order: str, out: str, partitions: int | None = None,
+                    value: str | None = None) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among the earlier rows of the same ``key`` (NULL for the first).
 
-    Rows are ordered by ``order`` within a key; rows with equal ``order`` values see each other
-    in an arbitrary but consistent order, so their difference is 0 either way.  Rows with a
-    NULL key or order are returned with a NULL ``out``.
+    Rows are ordered by ``order`` within a key, and by ``value`` where that is equal.  ``value``
+    is ``order`` itself unless named, which gives the previous row's; rows with equal ``order``
+    then see each other, so their difference is 0.  Rows with a NULL key or order are returned
+    with a NULL ``out``.
 
     The piece of a row is its range partition.  Range bounds come from a sample, so the pieces
-    are written once to the shared checkpoint folder; the lag and the piece ends both read those
-    files.  Pass only the columns needed.
+    are written once to the shared checkpoint folder; the window and the piece ends both read
+    those files.  Pass only the columns needed.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    value = value or order
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     valid = df.where(F.col(key).isNotNull() & F.col(order).isNotNull())
-    rest = df.where(F.col(key).isNull() | F.col(order).isNull()).withColumn(out, F.lit(None).cast(df.schema[order].dataType))
-    pieces = valid.repartitionByRange(n, key, order).withColumn("_piece", F.spark_partition_id())
-    path = scratch_folder(spark, "sequence-pieces")
-    pieces.write.parquet(path)
-    pieces = spark.read.schema(pieces.schema).parquet(path)
-    in_piece = Window.partitionBy(key, "_piece").orderBy(order)
-    lagged = pieces.withColumn(out, F.lag(order).over(in_piece))
-    # one row per (key, piece): the piece's last value, and the previous piece's last value
-    ends = (pieces.groupBy(key, "_piece").agg(F.max(order).alias("_last"))
-            .withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_piece")))
-            .select(key, "_piece", "_carry"))
-    firsts = (lagged.where(F.col(out).isNull()).drop(out)
-              .join(ends, [key, "_piece"]).withColumnRenamed("_carry", out))
-    return (lagged.where(F.col(out).isNotNull()).unionByName(firsts.select(*lagged.columns))
-            .drop("_piece").unionByName(rest))
+    rest = df.where(F.col(key).isNull() | F.col(order).isNull()).withColumn(out, F.lit(None).cast(df.schema[value].dataType))
+    by = list(dict.fromkeys([order, value]))
+    pieces = staged(valid.repartitionByRange(n, key, *by).withColumn("_piece", F.spark_partition_id()), "sequence-pieces")
+    in_piece = Window.partitionBy(key, "_piece").orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_pieces = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    # a range partition holds the end of at most one key that began before it: one row per partition
+    carried = (pieces.groupBy(key, "_piece").agg(F.max(value).alias("_greatest"))
+               .withColumn("_carry", F.max("_greatest").over(earlier_pieces))
+               .where(F.col("_carry").isNotNull()).select(key, "_piece", "_carry"))
+    return (pieces.withColumn(out, F.max(value).over(in_piece))
+            .join(F.broadcast(carried), [key, "_piece"], "left")
+            .withColumn(out, F.greatest(out, "_carry"))
+            .select(*df.columns, out).unionByName(rest))
