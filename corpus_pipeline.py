@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwindow.llm import phrase_index, poisson_mix, quality_votes, queries, simhash_dedup, token_store
-from shopwindow.llm.common import staged, table
-from shopwindow.session import scratch_folder
+from shopwindow.llm.common import table
+from shopwindow.session import scratch_folder, staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
