@@ -50,6 +50,11 @@ def in_years(col: Column, years, as_timestamp: bool = False) -> Column:
                   [in_range(col, dt.date(lo, 1, 1), dt.date(hi, 1, 1), as_timestamp) for lo, hi in spans])
 
 
+def today() -> dt.date:
+    """The current date in UTC, the time zone of every session, wherever the job is started."""
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
 def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()

@@ -10,14 +10,13 @@ inventory, staff and payments are left to the planner, which measures sizes at r
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwindow.functions.dates import (as_date, in_range, micros_between, month_bounds,
-                                        quarter_bounds, ts_literal, year_bounds)
+                                        quarter_bounds, today, ts_literal, year_bounds)
 from shopwindow.functions.numeric import round_ratio
 from shopwindow.operators.changefeed import current_state
 from shopwindow.operators.numbering import global_row_number
@@ -315,7 +314,7 @@ def _category_of_paid_rentals(t: Tables, per_rental: DataFrame) -> DataFrame:
 def category_quarter_revenue(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Payment revenue per film category in the calendar quarter of ``as_of`` (default today)."""
     t = Tables.of(spark, source)
-    lo, hi = quarter_bounds(as_date(as_of or dt.date.today()))
+    lo, hi = quarter_bounds(as_date(as_of or today()))
     per_rental = (t.payment.where(F.col("rental_id").isNotNull() & in_range(F.col("payment_date"), lo, hi, True))
                   .groupBy("rental_id").agg(F.sum("amount").alias("amount")))
     return (_category_of_paid_rentals(t, per_rental).groupBy(F.col("category_name").alias("c_name"))
@@ -336,7 +335,7 @@ GROUP BY 1 HAVING SUM(p.amount) > 0
 def category_revenue_view(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Per category: revenue in the quarter of ``as_of`` and over all time, for quarters above 0."""
     t = Tables.of(spark, source)
-    lo, hi = quarter_bounds(as_date(as_of or dt.date.today()))
+    lo, hi = quarter_bounds(as_date(as_of or today()))
     in_quarter = in_range(F.col("payment_date"), lo, hi, True)
     per_rental = (t.payment.where(F.col("rental_id").isNotNull()).groupBy("rental_id")
                   .agg(F.sum(F.when(in_quarter, F.col("amount"))).alias("quarter"), F.sum("amount").alias("total")))
@@ -361,7 +360,7 @@ GROUP BY 1 HAVING current_quarter_sales > 0
 def quarter_payment_summary(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Total, count and mean of the payments in the calendar quarter of ``as_of``; always one row."""
     t = Tables.of(spark, source)
-    lo, hi = quarter_bounds(as_date(as_of or dt.date.today()))
+    lo, hi = quarter_bounds(as_date(as_of or today()))
     return (t.payment.where(in_range(F.col("payment_date"), lo, hi, True))
             .agg(F.sum("amount").cast(DEC28).alias("total_amount"),
                  F.count(F.lit(1)).alias("total_payments"),
@@ -857,7 +856,7 @@ def rewards_report(spark: SparkSession, source, as_of=None, min_monthly_purchase
                    min_dollar_amount_purchased: float = 20.00) -> DataFrame:
     """Customers who met a purchase count and a spend in the calendar month three months before ``as_of``."""
     t = Tables.of(spark, source)
-    day = as_date(as_of or dt.date.today())
+    day = as_date(as_of or today())
     months = day.year * 12 + day.month - 1 - 3
     lo, hi = month_bounds(months // 12, months % 12 + 1)
     per_customer = (t.payment.where(in_range(F.col("payment_date"), lo, hi, True))
