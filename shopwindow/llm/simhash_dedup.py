@@ -138,7 +138,10 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = 3, max_
 
 def keep_one_per_component(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents whose id names their component: one of each group of near duplicates."""
+    """The documents whose id names their component: one of each group of near duplicates.
+
+    Ids are expected to be unique: rows that repeat the kept id stay together, as do rows without an id.
+    """
     found = near_duplicate_components(documents, shingle_words, max_bits, id_col, text_col)
     dropped = staged(found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "near-copies")
     return documents.join(dropped, id_col, "left_anti").select(*documents.columns)

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 2000
-BATCH_ROWS = 1000  # documents encoded together
+BATCH_ROWS = 1000  # documents encoded together, at most
+BATCH_BYTES = 8 << 20  # of their texts, unless one alone has more
 CACHED_PIECES = 400_000
 CACHED_CHARS = 64
 # the characters with Unicode's White_Space property
@@ -85,13 +86,17 @@ def piecewise_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.LargeListA
 
     def encode(texts: pa.Array) -> pa.LargeListArray:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = np.flatnonzero(pc.match_substring_regex(texts, special).to_numpy(zero_copy_only=False))
-        if len(whole):
-            n, parts = int(whole[0]), []
-            if n:
-                parts.append(encode(texts[:n]))
-            parts.append(pa.array([np.frombuffer(ids([texts[n].as_py()])[0], "<i4")], pa.large_list(pa.int32())))
-            return pa.concat_arrays([*parts, encode(texts[n + 1:])])
+        whole = pc.match_substring_regex(texts, special)
+        if not pc.any(whole).as_py():
+            return encode_pieces(texts)
+        alone = [np.frombuffer(ids([t.as_py()])[0], "<i4") for t in texts.filter(whole)]
+        both = pa.concat_arrays([encode_pieces(texts.filter(pc.invert(whole))), pa.array(alone, pa.large_list(pa.int32()))])
+        # each text's place among the cut ones, which come first, or among those encoded as a whole
+        is_whole = whole.to_numpy(zero_copy_only=False)
+        place = np.where(is_whole, len(texts) - len(alone) + np.cumsum(is_whole), np.cumsum(~is_whole)) - 1
+        return both.take(pa.array(place))
+
+    def encode_pieces(texts: pa.LargeStringArray) -> pa.LargeListArray:
         marked = pc.replace_substring(pc.replace_substring(texts, " ", _MARK + " "), "\n", f"{_MARK}\n{_MARK}")
         unusual = pc.match_substring_regex(texts, _UNUSUAL)
         if pc.any(unusual).as_py():
@@ -110,6 +115,14 @@ def piecewise_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.LargeListA
     return encode
 
 
+def _bounded_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` (id, text, ...) in slices within BATCH_ROWS and about BATCH_BYTES."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.union1d(np.arange(0, batch.num_rows, BATCH_ROWS), np.flatnonzero(np.diff(upto // BATCH_BYTES)) + 1).tolist()
+    for a, b in zip(cuts, [*cuts[1:], batch.num_rows]):
+        yield batch.slice(a, b - a)
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: int, keep: tuple[str, ...] = (),
                  id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write (id, part, part_start, n_tokens, tokens, *keep) in ascending id order.
@@ -130,8 +143,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
         encode = piecewise_encoder(shared.value)
         part, before = TaskContext.get().partitionId(), 0
         for whole in batches:
-            for at in range(0, whole.num_rows, BATCH_ROWS):
-                b = whole.slice(at, BATCH_ROWS)
+            for b in _bounded_slices(whole):
                 lists = encode(b.column(1))
                 upto = lists.offsets.to_numpy()
                 counts = np.diff(upto) + 1

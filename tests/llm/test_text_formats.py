@@ -51,6 +51,24 @@ def test_piecewise_ids_equal_whole_text_ids(tokenizer, encode, text):
         tokenizer.encode(t, add_special_tokens=False).ids for t in ("a b", text, "", text + "\n")]
 
 
+def test_many_texts_with_special_tokens_keep_their_places(tokenizer, encode):
+    texts = [f"text {i}<|endoftext|>" if i % 5 else f"only words {i}" for i in range(3000)]
+    assert encode(pa.array(texts)).to_pylist() == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encode(pa.array([], pa.string())).to_pylist() == []
+
+
+def test_batches_are_cut_by_rows_and_bytes(monkeypatch):
+    monkeypatch.setattr(token_store, "BATCH_BYTES", 100)
+    monkeypatch.setattr(token_store, "BATCH_ROWS", 4)
+    texts = ["a" * 30, None, "b" * 500, "", "c" * 60, "d" * 60, *["e"] * 9]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
+    parts = list(token_store._bounded_slices(batch))
+    assert pa.Table.from_batches(parts).to_pylist() == batch.to_pylist()
+    assert all(0 < p.num_rows <= 4 for p in parts)
+    assert all(sum(len(t or "") for t in p.column(1).to_pylist()[1:]) <= 100 for p in parts)
+    assert list(token_store._bounded_slices(batch.slice(0, 0))) == []
+
+
 def test_token_files_hold_every_document_in_order(spark, scratch, tokenizer):
     texts = {5: "a b", 3: None, 9: "", 1: "word " * 30_000, 7: "a b", 8: "Ünï\n\n  çode"}
     df = spark.createDataFrame([(i, t, "en", 0) for i, t in texts.items()], "doc_id long, text string, lang string, part int")
