@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,3 +17,25 @@ def texts_of(column) -> Iterator[str]:
     """The texts of an Arrow string column one at a time, NULL as empty: long ones never pile up."""
     for value in column:
         yield value.as_py() or ""
+
+
+def release_memory() -> None:
+    """Return what Arrow and the C library hold but do not use to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def releasing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` for one task's batches, which leaves no unused memory behind.
+
+    Spark's Python processes outlive their tasks; what they held would count against later ones.
+    """
+    def task(batches: Iterator) -> Iterator:
+        try:
+            yield from run(batches)
+        finally:
+            release_memory()
+
+    return task

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwindow.llm.common import texts_of
+from shopwindow.llm.common import releasing, texts_of
 from shopwindow.session import staged
 
 BLOCK_WORDS = 1 << 19
@@ -76,7 +76,7 @@ def build_index(documents: DataFrame, vocabulary: list[bytes], gap: int) -> Data
         if ids:
             yield block()
 
-    return documents.select("id", "text").mapInArrow(run, INDEX_SCHEMA.format(id=id_type))
+    return documents.select("id", "text").mapInArrow(releasing(run), INDEX_SCHEMA.format(id=id_type))
 
 
 def _intersect(starts: np.ndarray, places: np.ndarray, offset: int, slop: int) -> np.ndarray:
@@ -151,7 +151,7 @@ def search(index: DataFrame, items: list[tuple[str, list[int]]], window: int, sl
                 yield pa.RecordBatch.from_arrays([ids, pa.array(lengths, pa.int64()), pa.array(spans, pa.list_(span))],
                                                  names=["doc_id", "n_words", "spans"])
 
-    return index.mapInArrow(run, MATCH_SCHEMA.format(id=id_type))
+    return index.mapInArrow(releasing(run), MATCH_SCHEMA.format(id=id_type))
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 2, id_col: str = "doc_id",

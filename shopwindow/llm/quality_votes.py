@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwindow.llm.common import texts_of
+from shopwindow.llm.common import release_memory, texts_of
 from shopwindow.session import staged
 
 CLASSES, HASHED, LAGS = 13, 4096, (1, 2, 3)
@@ -139,5 +139,6 @@ def with_score(documents: DataFrame, model: VoteModel, name: str = "score", text
             found = [shared.value.score(np.array([term_counts(t or "") for t in part.iloc[i:i + BLOCK]]))
                      for i in range(0, len(part), BLOCK)]
             yield pd.Series(np.concatenate(found) if found else [], dtype="float64")
+        release_memory()  # the process lives on
 
     return documents.withColumn(name, score(F.col(text_col).cast("string")))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwindow.llm.common import texts_of
+from shopwindow.llm.common import releasing, texts_of
 from shopwindow.operators.components import connected_components
 from shopwindow.session import staged
 
@@ -58,7 +58,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3, id_col: str = "do
             fps = [fingerprint(t, shingle_words) for t in texts_of(b.column(1))]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(fps, pa.int64())], names=["id", "fp"])
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(releasing(run), schema)
 
 
 def links_in_list(fps: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -127,7 +127,7 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = 3, max_
                     c.append(fps[j])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(c, pa.int64())], names=["a", "b"])
 
-    found = connected_components(lists.mapInArrow(verify, "a long, b long"))
+    found = connected_components(lists.mapInArrow(releasing(verify), "a long, b long"))
     linked = names.join(found.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp"))
     smallest = linked.groupBy("component").agg(F.min("name").alias("component_id"))

@@ -22,6 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopwindow.llm.common import releasing
+
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 2000
@@ -155,7 +157,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
                      pa.array(counts.astype(np.int32)), tokens, *b.columns[2:]], names=schema.names)
                 before += int(ends[-1]) if len(ends) else 0
 
-    out = rows.repartitionByRange("_id").sortWithinPartitions("_id", "_text").mapInArrow(run, schema)
+    out = rows.repartitionByRange("_id").sortWithinPartitions("_id", "_text").mapInArrow(releasing(run), schema)
     names = [id_col, "part", "part_start", "n_tokens", "tokens", *keep]
     writer = (out.toDF(*names).write.option("compression", "zstd").option("parquet.writer.version", "PARQUET_2_0")
               .option("parquet.block.size", ROW_GROUP_BYTES).option("parquet.page.size", PAGE_BYTES)
@@ -185,4 +187,4 @@ def token_digests(tokens: DataFrame, id_col: str = "doc_id") -> DataFrame:
             sums = [zlib.crc32(row.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()) for row in b.column(3)]
             yield pa.RecordBatch.from_arrays([*b.columns[:3], pa.array(sums, pa.int64())], names=schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(releasing(run), schema)
