@@ -3,8 +3,11 @@
 Links between pages are summed to links between hosts.  Trust starts at hosts with allowed
 pages and follows the links; distrust starts at hosts with blocked pages and runs against
 them, because a host that links to bad ones is suspect.  Both are personalised PageRanks and
-are compared with the rank the host would get if every page were a seed: the quotients are the
-shares of trusted and of blocked pages in the host's neighbourhood, whatever its size.
+are compared with the rank that would arrive if every page were a seed: the quotients are the
+shares of trusted and of blocked pages in the host's neighbourhood.  A host passes
+on what arrives only for its pages without a rule, and nothing straight back to where it came
+from; its own pages count only where they raise a quotient.  So a host cannot hide its
+neighbours behind many pages without a rule, nor a blocked one itself behind what it links to.
 """
 
 from __future__ import annotations
@@ -65,31 +68,36 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(hosts: DataFrame, links: DataFrame, damping: float = 0.8, iterations: int = 12) -> DataFrame:
     """(host, trust, distrust) from hosts (host, pages, allowed, blocked) and links between them.
 
-    Hosts that are only linked to take part with no pages of their own.  The rank tables have a
-    row per host; each third one is written, which bounds the plan and what a lost executor costs.
+    Hosts that are only linked to take part with no pages of their own.  The rank on its way is a
+    row per pair of linked hosts; it is written in each iteration, because the next one reads it twice.
     """
-    ends = links.select(F.col("source").alias("host")).unionByName(links.select(F.col("target").alias("host"))).distinct()
-    seeds = staged(ends.join(hosts, "host", "full").na.fill(0, ["pages", "allowed", "blocked"]), "host-seeds")
     leaving = links.groupBy("source").agg(F.sum("links").alias("leaving"))
     arriving = links.groupBy("target").agg(F.sum("links").alias("arriving"))
     shares = links.join(leaving, "source").join(arriving, "target")
     # each link once in its direction, for trust, and once against it, for distrust
-    steps = staged(shares.select(F.col("source").alias("host"), F.col("target").alias("to"),
-                                 (F.col("links") / F.col("leaving")).alias("ahead"), F.lit(0.0).alias("back")).unionByName(
+    pairs = shares.select(F.col("source").alias("host"), F.col("target").alias("to"),
+                          (F.col("links") / F.col("leaving")).alias("ahead"), F.lit(0.0).alias("back")).unionByName(
         shares.select(F.col("target").alias("host"), F.col("source").alias("to"), F.lit(0.0).alias("ahead"),
-                      (F.col("links") / F.col("arriving")).alias("back"))), "host-steps")
+                      (F.col("links") / F.col("arriving")).alias("back"))).groupBy("host", "to").agg(
+        F.sum("ahead").alias("ahead"), F.sum("back").alias("back"))
+    unruled = 1 - F.coalesce(F.try_divide(F.col("allowed") + F.col("blocked"), F.col("pages")), F.lit(0.0))
+    steps = staged(pairs.join(hosts, "host", "left").na.fill(0, ["pages", "allowed", "blocked"]).withColumn("unruled", unruled), "host-steps")
     # rank, its seed column, and the direction in which it moves
     kinds = (("ahead_all", "pages", "ahead"), ("ahead_good", "allowed", "ahead"), ("back_all", "pages", "back"), ("back_bad", "blocked", "back"))
-    ranks = seeds.select("host", *[((1 - damping) * F.col(seed)).alias(name) for name, seed, _ in kinds])
-    for n in range(iterations):
-        moved = ranks.join(steps, "host").groupBy(F.col("to").alias("host")).agg(
-            *[F.sum(F.col(name) * F.col(way)).alias(name) for name, _, way in kinds])
-        ranks = seeds.join(moved, "host", "left").select("host", *[
-            ((1 - damping) * F.col(seed) + damping * F.coalesce(name, F.lit(0.0))).alias(name) for name, seed, _ in kinds])
-        if n % 3 == 2:
-            ranks = staged(ranks, "host-ranks")
-    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-    return ranks.select("host", share("ahead_good", "ahead_all").alias("trust"), share("back_bad", "back_all").alias("distrust"))
+    sent = staged(steps.select("host", "to", *[(F.col(way) * F.col(seed)).alias(name) for name, seed, way in kinds]), "host-ranks")
+    arrived = lambda: sent.groupBy(F.col("to").alias("host")).agg(*[F.sum(name).alias(f"{name}_in") for name, _, _ in kinds])
+    for _ in range(iterations - 1):
+        returned = sent.select(F.col("to").alias("host"), F.col("host").alias("to"), *[name for name, _, _ in kinds])
+        sent = staged(steps.join(returned, ["host", "to"]).join(arrived(), "host").select("host", "to", *[
+            (F.col(way) * (F.col(seed) + damping * F.col("unruled") * F.greatest(F.col(f"{name}_in") - F.col(name), F.lit(0.0)))).alias(name)
+            for name, seed, way in kinds]), "host-ranks")
+
+    def share(part: str, seed: str, whole: str) -> Column:
+        part, whole = (damping * F.coalesce(f"{c}_in", F.lit(0.0)) for c in (part, whole))
+        return F.greatest(F.try_divide(part, whole), F.try_divide(part + F.col(seed), whole + F.col("pages")), F.lit(0.0))
+
+    return hosts.join(arrived(), "host", "left").select(
+        "host", share("ahead_good", "allowed", "ahead_all").alias("trust"), share("back_bad", "blocked", "back_all").alias("distrust"))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.5, id_col: str = "page_id",

@@ -79,10 +79,19 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     pages = [("bad.net", "/", ""), ("farm.org", "/", link("bad.net", "bad.net", "BAD.net")), ("mixed.org", "/", link("bad.net", "good.net")),
              ("good.net", "/en/", link("friend.org")), ("friend.org", "/", '<a href="/own">'), ("alone.org", "/", "")]
     df = spark.createDataFrame([(i, f"http://{h}{p}", html) for i, (h, p, html) in enumerate(pages)], "page_id long, url string, html string")
-    got = {r.host: r for r in host_trust.judge_pages(df, RULES, threshold=0.3).collect()}
+    got = {r.host: r for r in host_trust.judge_pages(df, RULES).collect()}
     assert {h: r.verdict for h, r in got.items()} == {"bad.net": "block", "farm.org": "block", "mixed.org": "allow", "good.net": "allow",
                                                      "friend.org": "allow", "alone.org": "allow"}
     assert got["farm.org"].distrust > got["mixed.org"].distrust > got["friend.org"].distrust == 0
-    # exact values by plain iteration: friend.org is reached from good.net, which mixed.org links to
-    good, base_good = 0.2 * 1, 0.2 + 0.8 * 0.5 * 0.2
-    assert got["friend.org"].trust == pytest.approx(0.8 * good / (0.2 + 0.8 * base_good))
+    # exact values: mixed.org sent one of the four links to bad.net and the only one to good.net, whose rules speak for themselves
+    assert got["mixed.org"].distrust == pytest.approx(0.25 / (0.25 + 1)) and got["friend.org"].trust == pytest.approx(1)
+
+
+def test_many_pages_without_a_rule_do_not_hide_what_a_host_links_to(spark):
+    link = lambda host: f'<a href="http://{host}/">'
+    pages = [("bad.net", link("mutual.org")), ("good.net", ""), *[("big.org", link("bad.net"))] * 30, *[("mutual.org", link("bad.net"))] * 30,
+             *[("mostly.org", link("good.net"))] * 20, *[("mostly.org", link("bad.net"))] * 2]
+    df = spark.createDataFrame([(i, f"http://{h}/en/", html) for i, (h, html) in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.host: (r.verdict, r.distrust) for r in host_trust.judge_pages(df, RULES).collect()}
+    assert got["big.org"] == got["mutual.org"] == ("block", pytest.approx(1))
+    assert got["mostly.org"][0] == "allow" and 0 < got["mostly.org"][1] < 0.5
