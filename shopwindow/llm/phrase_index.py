@@ -145,7 +145,8 @@ def search(index: DataFrame, items: list[tuple[str, list[int]]], window: int, sl
                 spans: list[list[dict]] = [[] for _ in range(len(ids))]
                 for (n, k, kind), hits in found.items():
                     for a, z in _runs(np.concatenate(hits), k):
-                        d = int(np.searchsorted(starts, max(a, 0), "right")) - 1
+                        # a near start can lie up to slop words before its document, in the gap
+                        d = int(np.searchsorted(starts, a + slop, "right")) - 1
                         first = max(a - int(starts[d]), 0)
                         spans[d].append({"item_id": names[n], "start": first, "end": min(z - int(starts[d]), int(lengths[d])), "exact": kind})
                 yield pa.RecordBatch.from_arrays([ids, pa.array(lengths, pa.int64()), pa.array(spans, pa.list_(span))],

@@ -69,6 +69,16 @@ def test_proximity_matches_allow_small_shifts(spark):
     assert found[2] == [(0, True)] and found[3] == [] and found[1] and not found[1][0][1]
 
 
+def test_a_proximity_match_at_the_start_belongs_to_its_own_document(spark):
+    terms = [f"t{i}" for i in range(13)]
+    before = " ".join(t for t in reversed(terms) if t != "t1")  # makes t1 the rarest term
+    swapped = " ".join(["t1", "t0", *terms[2:]])
+    docs = spark.createDataFrame([(1, before), (2, swapped)], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: [(s.start, s.end, s.exact) for s in r.spans]
+             for r in find_passages(docs, spark.createDataFrame([(1, " ".join(terms))], "item_id long, text string")).collect()}
+    assert found == {1: [], 2: [(0, 12, False)]}
+
+
 def test_empty_tables(spark):
     documents, benchmark, docs, _ = _tables(spark)
     assert find_passages(documents.limit(0), benchmark).count() == 0
