@@ -156,20 +156,26 @@ def search(index: DataFrame, items: list[tuple[str, list[int]]], window: int, sl
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13, slop: int = 2, id_col: str = "doc_id",
-                  text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+                  text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
+                  unique_ids: bool = False) -> DataFrame:
     """(doc_id, n_words, spans) per document: where windows of ``window`` item words occur in it.
 
     An item with fewer words is one window; an item or document without words, or with a NULL
     text, matches nothing.  Spans are word ranges (end exclusive); those with ``exact`` false
     have every word of a window within ``slop`` words of its place, but not the exact phrase.
-    Test items that repeat an id count as one item with all their texts.  Document ids are
-    expected to be unique when the test set needs more than one pass.
+    Test items that repeat an id count as one item with all their texts.  Every document has its
+    own row, also when ids repeat or are NULL: if the test set needs more than one pass, the
+    documents are written with a row number first, unless ``unique_ids`` says that the ids do.
     """
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     tests = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text")).where(
         "text is not null")
     size = tests.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     passes = -(-size // PASS_BYTES) or 1
+    numbered = passes > 1 and not unique_ids
+    if numbered:
+        row = F.struct(F.monotonically_increasing_id().alias("row"), F.col("id").alias("id"))
+        docs = staged(docs.select(row.alias("id"), "text"), "numbered-documents")
     found = []
     for n in range(passes):
         rows = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == n).collect()  # PASS_BYTES at most, by the hash
@@ -180,8 +186,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     if passes == 1:
         return found[0].withColumnRenamed("doc_id", id_col)
     every = reduce(DataFrame.unionByName, found)
-    return every.groupBy(F.col("doc_id").alias(id_col)).agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"))
+    merged = every.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"))
+    return merged.select(F.col("doc_id.id" if numbered else "doc_id").alias(id_col), "n_words", "spans")
 
 
 def contamination(matches: DataFrame, least_share: float = 0.05) -> DataFrame:

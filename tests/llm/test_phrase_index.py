@@ -60,6 +60,17 @@ def test_small_blocks_and_several_passes_give_the_same(spark, monkeypatch):
     _check(spark)
 
 
+def test_repeated_and_missing_ids_keep_their_rows_in_several_passes(spark, monkeypatch):
+    items = [" ".join(f"{c}{i}" for i in range(13)) for c in "abcd"]
+    docs = spark.createDataFrame([(1, items[0]), (1, items[1] + " end"), (None, items[2]), (None, "none of them")], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = lambda: sorted((str(r.doc_id), r.n_words, r["items"]) for r in contamination(find_passages(docs, benchmark)).collect())
+    expected = [("1", 13, ["0"]), ("1", 14, ["1"]), ("None", 3, []), ("None", 13, ["2"])]
+    assert rows() == expected
+    monkeypatch.setattr(phrase_index, "PASS_BYTES", 100)
+    assert rows() == expected
+
+
 def test_proximity_matches_allow_small_shifts(spark):
     item = " ".join(f"t{i}" for i in range(13))
     moved = item.replace("t6 ", "t6 extra ")
