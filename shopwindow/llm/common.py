@@ -7,12 +7,25 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopwindow.session import staged
+
+ROW = "_row"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def with_row_numbers(df: DataFrame) -> DataFrame:
+    """``df`` with a different number per row in column ROW, written so that the numbers stay the same.
+
+    Rows can then be told apart, and dropped one by one, where ids repeat or are missing.
+    """
+    return staged(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def texts_of(column) -> Iterator[str]:
     """The texts of an Arrow string column one at a time, NULL as empty: long ones never pile up."""
     for value in column:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwindow.llm.common import releasing, texts_of
+from shopwindow.llm.common import ROW, releasing, texts_of, with_row_numbers
 from shopwindow.session import staged
 
 BLOCK_WORDS = 1 << 19
@@ -174,8 +174,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     passes = -(-size // PASS_BYTES) or 1
     numbered = passes > 1 and not unique_ids
     if numbered:
-        row = F.struct(F.monotonically_increasing_id().alias("row"), F.col("id").alias("id"))
-        docs = staged(docs.select(row.alias("id"), "text"), "numbered-documents")
+        docs = with_row_numbers(docs).select(F.struct(ROW, "id").alias("id"), "text")
     found = []
     for n in range(passes):
         rows = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == n).collect()  # PASS_BYTES at most, by the hash
@@ -207,8 +206,12 @@ def contamination(matches: DataFrame, least_share: float = 0.05) -> DataFrame:
             .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * least_share)))
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents that are not contaminated by the test set, with their own columns."""
-    found = contamination(find_passages(documents, benchmark, id_col=id_col, **options))
-    dropped = staged(found.where("contaminated").select(id_col).distinct(), "contaminated")
-    return documents.join(dropped, id_col, "left_anti").select(*documents.columns)
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The documents that are not contaminated by the test set, with their own columns.
+
+    Each row is judged by its own text, also when its id repeats or is NULL.
+    """
+    rows = with_row_numbers(documents)
+    found = contamination(find_passages(rows, benchmark, id_col=ROW, unique_ids=True, **options))
+    dropped = staged(found.where("contaminated").select(ROW), "contaminated")
+    return rows.join(dropped, ROW, "left_anti").select(*documents.columns)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwindow.llm.common import releasing, texts_of
+from shopwindow.llm.common import ROW, releasing, texts_of, with_row_numbers
 from shopwindow.operators.components import connected_components
 from shopwindow.session import staged
 
@@ -138,10 +138,12 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = 3, max_
 
 def keep_one_per_component(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents whose id names their component: one of each group of near duplicates.
+    """One document of each group of near duplicates: the one with the smallest id.
 
-    Ids are expected to be unique: rows that repeat the kept id stay together, as do rows without an id.
+    Of rows that share that id one stays; a row without an id stays only if no other row of its group has one.
     """
-    found = near_duplicate_components(documents, shingle_words, max_bits, id_col, text_col)
-    dropped = staged(found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "near-copies")
-    return documents.join(dropped, id_col, "left_anti").select(*documents.columns)
+    rows = with_row_numbers(documents)
+    name = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col(ROW).alias("row"))
+    found = near_duplicate_components(rows.select(name.alias("name"), F.col(text_col).alias("text")), shingle_words, max_bits, "name", "text")
+    dropped = staged(found.where("name.row <> component_id.row").select(F.col("name.row").alias(ROW)), "near-copies")
+    return rows.join(dropped, ROW, "left_anti").select(*documents.columns)

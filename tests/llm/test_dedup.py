@@ -99,6 +99,13 @@ def test_near_duplicates_of_no_rows_and_null_ids(spark):
     assert sorted((str(r.doc_id), str(r.component_id)) for r in got) == [("3", "3"), ("None", "3"), ("None", "None")]
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    rows = [(None, "a b c", "", ""), (3, "a b c", "", "first"), (3, "a b c", "", "second"), (4, "a b c", "", ""),
+            (None, "d e f", "", ""), (None, "d e f", "", ""), (3, "g h i", "", "")]
+    kept = simhash_dedup.keep_one_per_component(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == [("3", "a b c"), ("3", "g h i"), ("None", "d e f")]
+
+
 def test_components_follow_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 200)] + [(1000, i) for i in range(1001, 1100)] + [(7, 7), (None, 3), (5000, 4999)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -67,8 +67,11 @@ def test_repeated_and_missing_ids_keep_their_rows_in_several_passes(spark, monke
     rows = lambda: sorted((str(r.doc_id), r.n_words, r["items"]) for r in contamination(find_passages(docs, benchmark)).collect())
     expected = [("1", 13, ["0"]), ("1", 14, ["1"]), ("None", 3, []), ("None", 13, ["2"])]
     assert rows() == expected
+    kept = lambda: [(r.doc_id, r.text) for r in drop_contaminated(docs.union(spark.createDataFrame([(1, "clean")], docs.schema)), benchmark).collect()]
+    assert sorted(kept(), key=str) == [(1, "clean"), (None, "none of them")]
     monkeypatch.setattr(phrase_index, "PASS_BYTES", 100)
     assert rows() == expected
+    assert sorted(kept(), key=str) == [(1, "clean"), (None, "none of them")]
 
 
 def test_proximity_matches_allow_small_shifts(spark):
