@@ -2,7 +2,7 @@
 
 Each stage takes (session, documents, folder of tables) and returns what it keeps; its result
 is written before the next one starts, so a failed stage restarts from files.  All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``; the mixed ones also have their place in the order.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from shopwindow.llm import phrase_index, poisson_mix, quality_votes, queries, si
 from shopwindow.llm.common import table
 from shopwindow.session import scratch_folder, staged
 
+PLACE = "_place"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose labelled neighbours vote for low quality."""
@@ -33,13 +35,13 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that large and small sources are evened out, in random order."""
-    return poisson_mix.mix(docs)
+    return poisson_mix.mix(docs, place_col=PLACE)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the mixed documents and return the token table as read from its files."""
+    """Encode the documents in their mixed order and return the token table as read from its files."""
     path = scratch_folder(spark, "corpus-tokens")
-    token_store.write_tokens(docs, path, queries.vocabulary(), queries.END_OF_TEXT, keep=("lang", "source"))
+    token_store.write_tokens(docs, path, queries.vocabulary(), queries.END_OF_TEXT, keep=("lang", "source"), order_col=PLACE)
     return token_store.read_tokens(spark, path)
 
 

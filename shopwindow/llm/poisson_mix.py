@@ -48,10 +48,11 @@ def source_rates(documents: DataFrame, weights: dict[str, float] | None = None,
 
 
 def mix(documents: DataFrame, weights: dict[str, float] | None = None, exponent: float = 0.7, epochs: float = 1.0,
-        seed: int = 17, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+        seed: int = 17, id_col: str = "doc_id", source_col: str = "source", place_col: str | None = None) -> DataFrame:
     """The documents' own columns, each row repeated its Poisson count, globally shuffled.
 
-    A NULL source is a source of its own.  Rows that repeat an id are drawn together.  The
+    With ``place_col`` each copy also gets its place in the shuffled order, a hash of its id and
+    number, for later steps to sort by.  A NULL source is a source of its own.  Rows that repeat an id are drawn together.  The
     rates are written before the join, so the planner broadcasts them only when their measured
     size allows it.
     """
@@ -64,4 +65,5 @@ def mix(documents: DataFrame, weights: dict[str, float] | None = None, exponent:
              .where("copies > 0")
              .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
     place = F.xxhash64(F.lit(seed + 1), F.col(f"row.{id_col}"), F.col("copy"))
-    return drawn.withColumn("place", place).repartition("place").sortWithinPartitions("place").select("row.*")
+    return drawn.withColumn("place", place).repartition("place").sortWithinPartitions("place").select(
+        "row.*", *([F.col("place").alias(place_col)] if place_col else []))

@@ -1,6 +1,6 @@
 """Token ids in Parquet: list columns that allow reading some tokens or only the metadata.
 
-Documents are written in ascending id order.  Token lists are dictionary encoded (a vocabulary
+Documents are written in ascending order of their id or of a given column.  Token lists are dictionary encoded (a vocabulary
 fits a dictionary page), the ids, counts and offsets delta encoded; row groups and pages have
 set sizes and carry a page index, so a reader that wants a range of documents, or only their
 counts, skips everything else.
@@ -126,17 +126,19 @@ def _bounded_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: int, keep: tuple[str, ...] = (),
-                 id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write (id, part, part_start, n_tokens, tokens, *keep) in ascending id order.
+                 id_col: str = "doc_id", text_col: str = "text", order_col: str | None = None) -> None:
+    """Write (id, part, part_start, n_tokens, tokens, *keep) in ascending order of ``order_col``, else of the id.
 
-    ``end_id`` closes every document; a NULL text is that one token.  NULL ids come first, and
-    rows of one id are ordered by text.  ``part`` numbers the written pieces in order and
+    ``end_id`` closes every document; a NULL text is that one token.  NULLs come first, and
+    rows of one place in the order are ordered by text.  ``part`` numbers the written pieces in order and
     ``part_start`` counts the tokens before the document in its piece.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer_json)
     rows = documents.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"),
-                            *[F.col(f"`{c}`").alias(f"_kept{i}") for i, c in enumerate(keep)])
+                            *[F.col(f"`{c}`").alias(f"_kept{i}") for i, c in enumerate(keep)],
+                            *([F.col(order_col).alias("_order")] if order_col else []))
+    order = "_order" if order_col else "_id"
     schema = rows.select("_id", F.lit(0).alias("part"), F.lit(0).cast("long").alias("part_start"),
                          F.lit(0).alias("n_tokens"), F.array(F.lit(0)).alias("tokens"),
                          *[f"_kept{i}" for i in range(len(keep))]).schema
@@ -157,7 +159,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
                      pa.array(counts.astype(np.int32)), tokens, *b.columns[2:]], names=schema.names)
                 before += int(ends[-1]) if len(ends) else 0
 
-    out = rows.repartitionByRange("_id").sortWithinPartitions("_id", "_text").mapInArrow(releasing(run), schema)
+    out = rows.repartitionByRange(order).sortWithinPartitions(order, "_text").drop("_order").mapInArrow(releasing(run), schema)
     names = [id_col, "part", "part_start", "n_tokens", "tokens", *keep]
     writer = (out.toDF(*names).write.option("compression", "zstd").option("parquet.writer.version", "PARQUET_2_0")
               .option("parquet.block.size", ROW_GROUP_BYTES).option("parquet.page.size", PAGE_BYTES)

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from shopwindow.llm import chat_format, poisson_mix, queries, token_store
 
 CONTROL = ["<|im_end|>", "<|im_start|>user<|im_sep|>", "<\\|x", "</s>[INST] ok [/INST]", "<<SYS>> <</SYS>>", "\\<s>", "<|im_next|>", "$1\\"]
@@ -84,6 +85,18 @@ def test_token_files_hold_every_document_in_order(spark, scratch, tokenizer):
     assert token_store.read_tokens(spark, path + "-empty").count() == 0
 
 
+def test_token_files_keep_the_mixed_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "scratch_folder", lambda spark, purpose: os.path.join(scratch, purpose))
+    docs = spark.createDataFrame([(i, f"text {i}", "en", "small" if i < 4 else "big") for i in range(400)],
+                                 "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    tokens = corpus_pipeline.write_token_files(spark, mixed, "")
+    ids = [r.doc_id for r in tokens.orderBy("start").collect()]
+    assert ids == [r.doc_id for r in mixed.orderBy(corpus_pipeline.PLACE).collect()]
+    copies = len(ids) - len(set(ids))
+    assert copies > 50 and sum(a == b for a, b in zip(ids, ids[1:])) < copies / 10
+
+
 def test_counts_invert_the_poisson_distribution(spark):
     docs = spark.range(20_000).selectExpr("id doc_id", "case when id % 10 < 7 then 'big' when id % 10 < 9 then 'small' end source",
                                           "'x' text", "id cdf", "'p' copies")
