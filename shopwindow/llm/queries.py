@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwindow.llm import arc_convert, chat_format, exact_dedup, host_trust, phrase_index, pii_segments, poisson_mix, quality_votes, simhash_dedup, token_store
+from shopwindow.llm import (arc_convert, chat_format, exact_dedup, hard_negatives, host_trust, merkle_manifest, phrase_index, pii_segments,
+                            poisson_mix, quality_rules, quality_votes, simhash_dedup, token_store)
 from shopwindow.llm.common import table
 from shopwindow.session import scratch_folder
 
@@ -109,3 +110,26 @@ URL_RULES = (host_trust.Rule("block", "net", "/"), host_trust.Rule("allow", "exa
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page is allowed, by the rules or by its host's neighbourhood."""
     return host_trust.judge_pages(table(spark, root, "pages"), URL_RULES)
+
+
+def verified_documents(documents: DataFrame, received_chars: str) -> DataFrame:
+    """The documents' manifest, and whether each one still fits it as received: with ``n_chars`` from another column."""
+    digest = lambda n_chars: merkle_manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", n_chars, "text")))
+    changed = ~F.col(received_chars).eqNullSafe(F.col("n_chars"))
+    rows = documents.select("doc_id", "lang", digest("n_chars").alias("leaf"), F.when(changed, digest(received_chars)).alias("received"))
+    folded = merkle_manifest.root_from(F.coalesce("received", "leaf"), F.col("proof"))
+    return (merkle_manifest.with_proofs(rows)
+            .select("doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def training_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector."""
+    return hard_negatives.hard_negatives(hard_negatives.quantised(vectors), F.col("id") % 100 == 0)
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The measures of every document, and whether the quality rules together keep it."""
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    judged = quality_rules.judge(table(spark, root, "documents"))
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
