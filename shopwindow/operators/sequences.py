@@ -9,6 +9,9 @@ hold is added from a small table with at most one row per partition.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,3 +47,32 @@ def previous_in_key(df: DataFrame, key: str, order: str, out: str, partitions: i
             .join(F.broadcast(carried), [key, "_piece"], "left")
             .withColumn(out, F.greatest(out, "_carry"))
             .select(*df.columns, out).unionByName(rest))
+
+
+def running(df: DataFrame, key: str, order: Sequence[str], totals: Mapping[str, str] = MappingProxyType({}),
+            latest: Mapping[str, str] = MappingProxyType({}), partitions: int | None = None) -> DataFrame:
+    """Running sums and latest values per ``key``, in ``order``, up to and including each row.
+
+    ``totals`` maps a new column to the number it sums, ``latest`` one to the column whose last
+    non-NULL value it takes.  Rows equal in ``order`` see each other.  NULL keys form a group of
+    their own.  A key's rows are spread over consecutive range partitions, like in
+    ``previous_in_key``, and each piece adds what the earlier ones end with.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = staged(df.repartitionByRange(n, key, *order).withColumn("_piece", F.spark_partition_id()), "sequence-pieces")
+    so_far = Window.partitionBy(key, "_piece").orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.struct(*order)
+    ends = pieces.groupBy(key, "_piece").agg(
+        *[F.sum(v).alias(f"_end_{out}") for out, v in totals.items()],
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), place)).alias(f"_end_{out}") for out, v in latest.items()])
+    # a range partition holds the end of at most one key that began before it: one row per partition
+    carried = ends.withColumn("_before", F.count(F.lit(1)).over(earlier)).select(
+        F.col(key).alias("_key"), F.col("_piece").alias("_at"), "_before",
+        *[F.sum(f"_end_{out}").over(earlier).alias(f"_from_{out}") for out in totals],
+        *[F.last(f"_end_{out}", ignorenulls=True).over(earlier).alias(f"_from_{out}") for out in latest]).where("_before > 0")
+    joined = pieces.join(F.broadcast(carried), (F.col("_piece") == F.col("_at")) & F.col(key).eqNullSafe(F.col("_key")), "left")
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    return joined.select(
+        *df.columns, *[(zero(F.sum(v).over(so_far)) + zero(F.col(f"_from_{out}"))).alias(out) for out, v in totals.items()],
+        *[F.coalesce(F.last(v, ignorenulls=True).over(so_far), F.col(f"_from_{out}")).alias(out) for out, v in latest.items()])

@@ -9,14 +9,13 @@ wrote, read back from the store.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwindow.functions.dates import as_date, ts_literal
+from shopwindow.functions.dates import as_date, today, ts_literal
 from shopwindow.operators.changefeed import current_state, merge_state
 from shopwindow.operators.changes import assign_ids, delete_where, insert_skip_conflicts, update_with_stamp, with_defaults
 from shopwindow.operators.quality import first_failure, flag_known, flag_membership
@@ -249,7 +248,7 @@ def new_film_rows(spark: SparkSession, film: DataFrame, titles, release_year: in
         raise ValueError(f"language {language!r} is not used by any film; nothing was added")
     if not isinstance(titles, DataFrame):
         titles = spark.createDataFrame([(i + 1, str(x)) for i, x in enumerate(titles)], "pos long, title string")
-    year = release_year if release_year is not None else dt.date.today().year
+    year = release_year if release_year is not None else today().year
     top = film.agg(F.max("film_id")).scalar()
     return titles.select(
         (F.coalesce(top, F.lit(0)) + F.col("pos")).cast("bigint").alias("film_id"), "title",
@@ -451,7 +450,7 @@ def add_record_ts(spark: SparkSession, source, table: str = "customers", as_of=N
     t = Tables.of(spark, source)
     store = _store(spark, store, "add_record_ts")
     t = t.updated_by(store)
-    day = as_date(as_of or dt.date.today())
+    day = as_date(as_of or today())
     store.overwrite(table, t[table].withColumn("record_ts", F.lit(day)))
     written = store.read(table)
     if written.where(F.col("record_ts").isNull()).limit(1).count():

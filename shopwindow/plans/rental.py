@@ -543,11 +543,12 @@ def customer_balance(spark: SparkSession, source, as_of, late_fee_per_day: float
     """What each customer owes at ``as_of``: rental, late and replacement fees less payments.
 
     Late fee: ``late_fee_per_day`` per whole 24 hours held beyond the rental duration, held time
-    running from the rental date to the earlier of the return and ``as_of``.
+    running from the rental date to the earlier of the return and ``as_of``.  A return before the
+    rental date is an error in the data and costs nothing.
     """
     t = Tables.of(spark, source)
     cutoff = ts_literal(as_of)
-    rentals = _rentals_with_terms(t, as_of)
+    rentals = _rentals_with_terms(t, as_of).where(F.coalesce(F.col("return_date") >= F.col("rental_date"), F.lit(True)))
     held = micros_between(F.col("rental_date"), F.least(F.coalesce(F.col("return_date"), cutoff), cutoff))
     over = held - F.col("rental_duration").cast("bigint") * F.lit(DAY_MICROS)
     late_days = F.when(over > 0, F.floor(over / F.lit(DAY_MICROS)))
@@ -569,7 +570,7 @@ x AS (SELECT r.customer_id, f.rental_rate, f.rental_duration, f.replacement_cost
         epoch_us(LEAST(COALESCE(r.return_date, TIMESTAMP '2018-01-01'), TIMESTAMP '2018-01-01')) - epoch_us(r.rental_date) AS held,
         epoch_us(COALESCE(r.return_date, TIMESTAMP '2018-01-01')) - epoch_us(r.rental_date) AS kept
       FROM cur r JOIN inventory i ON i.inventory_id = r.inventory_id JOIN film f ON f.film_id = i.film_id
-      WHERE r.rental_date <= TIMESTAMP '2018-01-01'),
+      WHERE r.rental_date <= TIMESTAMP '2018-01-01' AND (r.return_date IS NULL OR r.return_date >= r.rental_date)),
 fe AS (SELECT customer_id, SUM(rental_rate
           + CASE WHEN held > rental_duration * 86400000000 THEN (held - rental_duration * 86400000000) // 86400000000 ELSE 0 END
           + CASE WHEN kept > rental_duration * 2 * 86400000000 THEN replacement_cost ELSE 0 END) AS fees

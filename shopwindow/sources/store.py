@@ -17,6 +17,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shopwindow.sources import fs
 
@@ -34,13 +35,14 @@ class TableStore:
         found = [n.removeprefix(POINTER + ".") for n in fs.list_names(self.spark, f"{self.root}/{name}") if n.startswith(POINTER + ".")]
         return max((int(n) for n in found if n.isdigit()), default=0)
 
-    def _pointer(self, name: str) -> tuple[str, list[str]] | None:
+    def _pointer(self, name: str) -> tuple[str, dict[str, str]] | None:
+        """The current version's folder name and its partition columns with their types."""
         number = self._last_pointer(name)
         text = fs.read_text(self.spark, f"{self.root}/{name}/{POINTER}.{number:012d}") if number else None
         if not text:
             return None
-        version, _, parts = text.partition(";")
-        return version, [p for p in parts.split(",") if p]
+        version, *parts = text.split(";")
+        return version, dict(p.split(":", 1) for p in parts)
 
     def exists(self, name: str) -> bool:
         return self._pointer(name) is not None
@@ -57,14 +59,26 @@ class TableStore:
 
     def partition_columns(self, name: str) -> list[str]:
         pointer = self._pointer(name)
-        return pointer[1] if pointer else []
+        return list(pointer[1]) if pointer else []
 
     def versions(self, name: str) -> list[str]:
         return [n for n in fs.list_names(self.spark, f"{self.root}/{name}") if n.startswith("v")]
 
     # -- reads -------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The published version, with the types it was written with.
+
+        Partition values stand in folder names, as text; without their types Spark would guess
+        them, and ``007`` would come back as the number 7.
+        """
+        version, types = self._pointer(name) or (None, {})
+        df = self.spark.read.parquet(self.path(name))
+        if not types:
+            return df
+        schema = StructType([f for f in df.schema.fields if f.name not in types])
+        for column, dtype in types.items():
+            schema = schema.add(column, dtype)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{version}")
 
     # -- writes ------------------------------------------------------------------------
     def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -78,7 +92,7 @@ class TableStore:
         writer.parquet(path)
         self._written.add(path)
         fs.publish_text(self.spark, f"{self.root}/{name}/{POINTER}.{number:012d}",
-                        version + ";" + ",".join(partition_by or []))
+                        ";".join([version, *[f"{c}:{df.schema[c].dataType.jsonValue()}" for c in partition_by or []]]))
         return path
 
     def create(self, name: str, df: DataFrame, partition_by: list[str] | None = None,

@@ -188,3 +188,9 @@ def test_entitlements_only_show_granted_customers(spark, sf01, scratch):
     assert by.get("p2", 0) == pay.where(F.col("customer_id") == 2).count()
     with pytest.raises(ValueError):
         changes.extract_entitled_columns(spark, sf01, "customers", ["cust_id", "salary"])
+
+
+def test_principals_that_look_like_numbers_stay_apart(spark, sf01, scratch):
+    grants = spark.createDataFrame([("007", 1), ("7", 2), ("2020-01-01", 2)], "principal string, customer_id long")
+    out = changes.extract_entitled_rows(spark, sf01, grants, TableStore(spark, scratch))
+    assert {tuple(r) for r in out.select("principal", "customer_id").distinct().collect()} == {("007", 1), ("7", 2), ("2020-01-01", 2)}

@@ -94,6 +94,15 @@ def test_open_rental_fees_run_to_as_of(spark):
     assert out == {1: Decimal("1.99"), 2: Decimal("0.00")}
 
 
+def test_returns_before_the_rental_cost_nothing(spark):
+    tables = {"customers": frame(spark, "customers", [_customer(1)]), "film": frame(spark, "film", [_film(1, duration=3)]),
+              "inventory": frame(spark, "inventory", [{"inventory_id": 1, "film_id": 1, "store_id": 1}]),
+              "rental": frame(spark, "rental", [{"rental_id": 1, "rental_date": ts("2018-01-05 00:00:00"), "inventory_id": 1, "customer_id": 1,
+                                                 "return_date": ts("2018-01-04 23:59:59"), "last_update": ts("2018-01-05 00:00:00")}]),
+              "payment": frame(spark, "payment", [])}
+    assert rental.customer_balance(spark, tables, as_of="2018-03-01 00:00:00").first().balance == 0
+
+
 def test_quarter_summary_without_payments(spark):
     tables = {"payment": frame(spark, "payment", [{"payment_id": 1, "customer_id": 1, "staff_id": 1, "rental_id": 1,
                                                    "amount": money(5), "payment_date": ts("2018-01-01 00:00:00")}])}
