@@ -27,7 +27,7 @@ from shopwindow.operators.frames import daily_totals, groups_frame_sum
 from shopwindow.operators.ranking import top_n_per_group
 from shopwindow.session import scratch_folder
 from shopwindow.sources.store import TableStore
-from shopwindow.sources.tables import Tables
+from shopwindow.sources.tables import Tables, integer_series
 
 DEC28 = "decimal(28,2)"
 
@@ -484,3 +484,24 @@ def approx_distinct_customers(spark: SparkSession, source, relative_error: float
             .join((t.dimension("channels").select("channel_id", "channel_desc")), "channel_id")
             .groupBy("channel_desc", F.year("time_id").alias("sales_year"))
             .agg(F.approx_count_distinct("cust_id", relative_error).cast("bigint").alias("distinct_customers")))
+
+
+def days_without_sales(spark: SparkSession, source) -> DataFrame:
+    """Calendar days between the first and the last sale on which nothing was sold, with the length of the gap they are in.
+
+    The days are generated, at most 366 per year, and only the distinct dates of the sale lines meet them.
+    """
+    sold = Tables.of(spark, source).sales_fact.select("time_id").distinct()
+    first, last = sold.agg(F.min("time_id"), F.max("time_id")).first()
+    days = integer_series(spark, 0, (last - first).days if first else -1).select(F.date_add(F.lit(first).cast("date"), F.col("n").cast("int")).alias("day"))
+    missing = days.join(sold, F.col("day") == F.col("time_id"), "left_anti")
+    # days of one gap have the same distance to their place among the missing ones
+    run = F.date_sub("day", F.row_number().over(Window.orderBy("day")))
+    return missing.withColumn("_run", run).select("day", F.count(F.lit(1)).over(Window.partitionBy("_run")).alias("gap_days"))
+
+
+DAYS_WITHOUT_SALES_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(MIN(time_id), MAX(time_id), INTERVAL 1 DAY)) AS DATE) AS day FROM sales_fact),
+m AS (SELECT day, day - CAST(ROW_NUMBER() OVER (ORDER BY day) AS INTEGER) AS run FROM d WHERE day NOT IN (SELECT time_id FROM sales_fact WHERE time_id IS NOT NULL))
+SELECT day, COUNT(*) OVER (PARTITION BY run) AS gap_days FROM m
+"""
