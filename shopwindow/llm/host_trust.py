@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shopwindow.session import staged
 
-LINK = r"""(?i)\bhref\s{0,9}=\s{0,9}["']?(?:https?:)?//([^/?#"'<>\s]+)"""
+LINK = r"""(?i)\bhref\s*+=\s*+["']?(?:https?:)?//([^/?#"'<>\s]+)"""
 
 
 class Rule(NamedTuple):

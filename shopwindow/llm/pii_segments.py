@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,8 @@ from shopwindow.llm.common import texts_of
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "account", "secret")
-MAX_TOKENS = 16  # of one entity
-MAX_CHARS = 200
+MAX_TOKENS = 16  # of one entity that the dynamic programming considers
+MAX_CHARS = 200  # longer unbroken runs, such as access keys, are judged one by one
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -36,6 +38,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _REGION = re.compile(r"[0-9@](?:[^0-9@\n]{0,24}[0-9@])*")
+_RUN = re.compile(r"[^\W_]++")
 _TOKEN = re.compile(r"[^\W_]+|\s|[^\w\s]|_")
 _WORD_BEFORE = re.compile(r"([^\W\d_]+)[\s\W]{0,4}$")
 MARGIN = 64  # characters of context on either side of a region
@@ -231,6 +234,19 @@ def trained_field(examples: int = 900, epochs: int = 8, seed: int = 1) -> Segmen
     return SegmentField(number, weights)
 
 
+def long_runs(text: str, field: SegmentField) -> list[tuple[int, int, str]]:
+    """Runs of more than MAX_CHARS letters and digits that the field takes for an entity."""
+    if not any(len(w) > MAX_CHARS for w in text.split()):
+        return []
+    out = []
+    for m in _RUN.finditer(text):
+        if m.end() - m.start() > MAX_CHARS and "long mixed" in (features := segment_features(text, *m.span())):
+            scores = field.scores([features])[0]
+            if scores.max() > 0:
+                out.append((*m.span(), KINDS[int(scores.argmax())]))
+    return out
+
+
 def find_spans(text: str, field: SegmentField) -> list[tuple[int, int, str, bool]]:
     """(start, end, kind, by pattern): the patterns' spans, and the field's where they touch none of those."""
     fixed = pattern_spans(text)
@@ -251,6 +267,11 @@ def find_spans(text: str, field: SegmentField) -> list[tuple[int, int, str, bool
                 out.append((start, end, kind, False))
             upto = max(upto, end)
         upto = max(upto, m.end())
+    furthest = [0, *accumulate((b for _, b in taken), max)]  # end of the patterns' spans so far
+    for start, end, kind in long_runs(text, field):
+        # a key may hold what looks like a card by chance, but is no entity of its own within an address
+        if furthest[bisect_right(taken, (start, len(text)))] < end:
+            out.append((start, end, kind, False))
     return sorted(out, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -61,3 +61,13 @@ def test_whole_documents_with_odd_rows(spark):
     at = [("secret", late.index("0123")), ("email", late.index("me.1"))]
     assert got == [(0, []), (1, []), (2, []), (3, at), (3, at), (4, []), (5, [])]
     assert pii_segments.with_personal_data(df.limit(0)).count() == 0
+
+
+def test_entities_of_any_length_are_found():
+    rng, field = random.Random(5), trained_field()
+    for n in (64, 201, 400, 5000):
+        key = "".join(rng.choice("0123456789abcdef") for _ in range(n))
+        text = f'set token = "{key}" and {"word" * 80} then {"7" * 300}'
+        assert [s for s in find_spans(text, field) if not s[3]] == [(13, 13 + n, "secret", False)], n
+    address = "a1b2c3d4" * 40 + "@example.org"
+    assert find_spans(address, field) == [(0, len(address), "email", True)]

@@ -2,11 +2,13 @@
 
 import math
 import os
+import struct
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -114,6 +116,25 @@ def test_counts_invert_the_poisson_distribution(spark):
         tuple(map(str, r)) for r in poisson_mix.mix(docs.repartition(7)).collect())
 
 
+def test_every_document_gets_its_own_count(spark):
+    docs = spark.range(-50, 3000).selectExpr("id doc_id", "case when id % 3 = 0 then 'a' else 'b' end source")
+    rates = {r.source: r for r in poisson_mix.source_rates(docs, epochs=3).collect()}
+    got = {r.doc_id: r["count"] for r in poisson_mix.mix(docs, epochs=3, seed=8).groupBy("doc_id").count().collect()}
+    for doc in range(-50, 3000):
+        point = xxhash.xxh64_intdigest(struct.pack("<q", doc), xxhash.xxh64_intdigest(struct.pack("<i", 8), 42)) >> 11
+        mean, count, below = rates["a" if doc % 3 == 0 else "b"].rate, 0, 0.0
+        while (below := below + math.exp(-mean) * mean ** count / math.factorial(count)) <= point * 2.0 ** -53:
+            count += 1
+        assert got.get(doc, 0) == count
+
+
+def test_very_large_rates_are_drawn_in_parts(spark):
+    docs = spark.createDataFrame([(i, "a") for i in range(4)], "doc_id long, source string")
+    counts = [r["count"] for r in poisson_mix.mix(docs, epochs=1_000_000).groupBy("doc_id").count().collect()]
+    assert len(set(counts)) == 4 and all(abs(n - 1_000_000) < 5000 for n in counts)
+    assert len(poisson_mix.source_rates(docs, epochs=1_000_000).first().cdf) < 2000
+
+
 def test_mix_with_given_weights_and_odd_tables(spark):
     docs = spark.createDataFrame([(i, s, None) for i, s in enumerate(["a"] * 500 + ["b"] * 500 + [None] * 3)], "doc_id long, source string, text string")
     got = {r.source: r["count"] for r in poisson_mix.mix(docs, {"a": 3, "b": 1}, epochs=4).groupBy("source").count().collect()}
