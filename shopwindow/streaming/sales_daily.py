@@ -28,7 +28,8 @@ def upsert_totals(store: TableStore, batch: DataFrame, epoch: int, table: str) -
     if not years:
         return
     if store.exists(table):
-        old = store.read(table).where(F.col("sales_year").isin(years))
+        year = F.col("sales_year")  # sales without a date have none
+        old = store.read(table).where(year.isin([y for y in years if y is not None]) | (year.isNull() & F.lit(None in years)))
         keep = old.join(rows.select(*KEYS), [old[k].eqNullSafe(rows[k]) for k in KEYS], "left_anti")
         rows = keep.unionByName(rows.select(*old.columns))
     staging = os.path.join(store.root, "_staging", table, f"epoch={epoch}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -115,3 +116,12 @@ def test_intake_stream_applies_each_intake_once(spark, sf01, scratch):
     assert pay.select("payment_id").distinct().count() == pay.count()
     assert out.where(F.col("status") == "accepted").agg(F.min("payment_id")).first()[0] > \
         t.payment.agg(F.max("payment_id")).first()[0]
+
+
+def test_sales_without_a_date_survive_later_batches(spark, scratch):
+    store = TableStore(spark, scratch)
+    total = "time_id date, channel_desc string, sales_lines long"
+    for epoch, row in enumerate([(None, "Web", 1), (None, "Shop", 2), (None, "Web", 3), (dt.date(2000, 1, 1), "Web", 4)]):
+        sales_daily.upsert_totals(store, spark.createDataFrame([row], total), epoch, "totals")
+    assert {(r.time_id, r.channel_desc, r.sales_lines) for r in store.read("totals").collect()} == {
+        (None, "Shop", 2), (None, "Web", 3), (dt.date(2000, 1, 1), "Web", 4)}
