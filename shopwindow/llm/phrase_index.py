@@ -86,26 +86,36 @@ def _intersect(starts: np.ndarray, places: np.ndarray, offset: int, slop: int) -
     return starts[inside][places[at[inside]] <= starts[inside] + (offset + slop)]
 
 
-def search_block(lists: dict[int, np.ndarray], windows: np.ndarray, slop: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(row of ``windows``, exact starts, near starts) for each window of term numbers that occurs.
+def windows_of(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first term, number of terms, item) of every window over items that stand one after the other."""
+    item = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    size = np.minimum(lengths, window).astype(np.int32)[item]
+    starts = np.flatnonzero(np.cumsum(lengths)[item] - np.arange(len(item)) >= size).astype(np.int32)
+    return starts, size[starts], item[starts]
+
+
+def search_block(lists: dict[int, np.ndarray], terms: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
+                 slop: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(number of the window, exact places, near places) for each window of ``terms`` that occurs.
 
     ``lists`` maps a term to its ordered places in the block.
     """
-    size = np.zeros(int(windows.max(initial=-1)) + 1, np.int64)
+    frequency = np.zeros(int(terms.max(initial=-1)) + 1, np.int32)
     for term, places in lists.items():
-        if term < len(size):
-            size[term] = len(places)
-    sizes = size[windows]
-    for w in np.flatnonzero((sizes > 0).all(axis=1)):
-        rarest = np.argsort(sizes[w], kind="stable")
-        near = lists[windows[w, rarest[0]]].astype(np.int64) - rarest[0]
+        frequency[term] = len(places)
+    frequency = frequency[terms]
+    absent = np.concatenate([[0], np.cumsum(frequency == 0, dtype=np.int32)])
+    for w in np.flatnonzero(absent[starts + sizes] == absent[starts]):
+        part = slice(starts[w], starts[w] + sizes[w])
+        phrase, rarest = terms[part], np.argsort(frequency[part], kind="stable")
+        near = lists[phrase[rarest[0]]].astype(np.int64) - rarest[0]
         for o in rarest[1:]:
-            near = _intersect(near, lists[windows[w, o]], o, slop)
+            near = _intersect(near, lists[phrase[o]], o, slop)
             if not len(near):
                 break
         exact = near
         for o in rarest[1:] if slop else ():
-            exact = _intersect(exact, lists[windows[w, o]], o, 0)
+            exact = _intersect(exact, lists[phrase[o]], o, 0)
         if len(near):
             yield int(w), exact, np.setdiff1d(near, exact)
 
@@ -118,30 +128,30 @@ def _runs(starts: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
         yield int(part[0]), int(part[-1]) + length
 
 
-def search(index: DataFrame, items: list[tuple[str, list[int]]], window: int, slop: int) -> DataFrame:
-    """Per document: id, n_words and the spans (item, first word, end, exact) found in it."""
-    by_length: dict[int, list[tuple[int, list[int]]]] = {}
-    for n, (_, terms) in enumerate(items):
-        k = min(window, len(terms))
-        by_length.setdefault(k, []).extend((n, terms[s:s + k]) for s in range(len(terms) - k + 1) if k)
-    grams = [(k, np.array([n for n, _ in rows]), np.array([t for _, t in rows], np.int32)) for k, rows in by_length.items() if k]
-    shared = index.sparkSession.sparkContext.broadcast(([name for name, _ in items], grams))
+def search(index: DataFrame, items: list[tuple[str, np.ndarray]], window: int, slop: int) -> DataFrame:
+    """Per document: id, n_words and the spans (item, first word, end, exact) found in it.
+
+    Each word of the items is sent to the tasks once; they cut the windows themselves.
+    """
+    shared = index.sparkSession.sparkContext.broadcast((
+        [name for name, _ in items], np.array([len(terms) for _, terms in items], np.int64),
+        np.concatenate([np.empty(0, np.int32), *(terms for _, terms in items)])))
     id_type = index.schema["doc_ids"].dataType.elementType.simpleString()
     span = pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("exact", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, grams = shared.value
+        names, item_words, item_terms = shared.value
+        windows, sizes, owners = windows_of(item_words, window)
         for b in batches:
             for i in range(b.num_rows):
                 ids, *rest = (b.column(c)[i].values for c in range(6))
                 starts, lengths, terms, ends, places = (x.to_numpy(zero_copy_only=False) for x in rest)
                 lists = dict(zip(terms.tolist(), np.split(places, ends[:-1]))) if len(terms) else {}
                 found: dict[tuple[int, int, bool], list[np.ndarray]] = {}
-                for k, owner, windows in grams:
-                    for w, exact, near in search_block(lists, windows, slop):
-                        for hits, kind in ((exact, True), (near, False)):
-                            if len(hits):
-                                found.setdefault((int(owner[w]), k, kind), []).append(hits)
+                for w, exact, near in search_block(lists, item_terms, windows, sizes, slop):
+                    for hits, kind in ((exact, True), (near, False)):
+                        if len(hits):
+                            found.setdefault((int(owners[w]), int(sizes[w]), kind), []).append(hits)
                 spans: list[list[dict]] = [[] for _ in range(len(ids))]
                 for (n, k, kind), hits in found.items():
                     for a, z in _runs(np.concatenate(hits), k):
@@ -179,7 +189,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     for n in range(passes):
         rows = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == n).collect()  # PASS_BYTES at most, by the hash
         number: dict[bytes, int] = {}
-        items = [(r.item or "", [number.setdefault(w, len(number)) for w in words_of(r.text)]) for r in rows]
+        items = [(r.item or "", np.fromiter((number.setdefault(w, len(number)) for w in words_of(r.text)), np.int32)) for r in rows]
         index = staged(build_index(docs, list(number), gap=2 * (window + slop) + 1), "phrase-index")
         found.append(search(index, items, window, slop))
     if passes == 1:

@@ -100,7 +100,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     count = lambda kind: F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *[count(k) for k in pii_segments.PATTERN_KINDS],
-                        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+                        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+                        F.size("spans").cast("long").alias("n_spans"))
 
 
 URL_RULES = (host_trust.Rule("block", "net", "/"), host_trust.Rule("allow", "example.net", "/en/"),
