@@ -3,12 +3,13 @@
 An ARC file opens with a version block that says how many fields its record lines have; each
 record is such a line, with the content's length last, and that many bytes.  The converter
 walks a file by these lengths and gives every record what WARC asks for and ARC lacks: a
-record id (derived from file and position, so a repeated run writes the same archive), an ISO
+record id (derived from file name, position and content, so a repeated run gives the same ones), an ISO
 time, a type, and SHA-1 digests of block and payload.  Records whose payload another record
 has too become revisits of it, without the payload.
 
 Files are read and written by Spark, so any file system it knows will do.  Output files are
-gzip-compressed as a whole.  One archive file is held in memory while it is read.
+gzip-compressed as a whole and of limited size, because an archive file is held in memory while
+it is read; ARC files of more than 2 GB have to be split first.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from shopwindow.session import staged
 FIELDS = {b"1": 5, b"2": 10}
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 BATCH_BYTES = 8 << 20
+ARCHIVE_BYTES = 64 << 20  # of the records in one WARC file, on average, before compression
 _NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard namespace for URLs
 
 RECORD_SCHEMA = ("record_id string, warc_type string, warc_date string, uri string, ip string, content_type string, "
@@ -87,9 +89,11 @@ def _as_warc(file: str, at: int, fields: list[str], body: bytes, rank_header: st
     digits = (re.sub(r"\D", "", date) + "00000101000000"[len(re.sub(r"\D", "", date)):])[:14]
     when = f"{digits[:4]}-{digits[4:6]}-{digits[6:8]}T{digits[8:10]}:{digits[10:12]}:{digits[12:]}Z"
     rank = _header(head, rank_header) if rank_header else None
-    rank = int(rank) if rank and re.fullmatch(r"-?\d{1,18}", rank) else int(digits)
-    return [f"<urn:uuid:{uuid.uuid5(_NAMESPACE, f'{file}#{at}')}>", kind, when, url, ip, content_type, rank,
-            _base32_sha1(payload), len(payload), _base32_sha1(head, payload), head, payload]
+    rank = int(rank) if rank and re.fullmatch(r"-?\d{1,19}", rank) and -2 ** 63 <= int(rank) < 2 ** 63 else int(digits)
+    block = _base32_sha1(head, payload)
+    # files in different folders may share their name, so the record's own content counts too
+    name = uuid.uuid5(_NAMESPACE, f"{file}#{at} {date} {url} {block}")
+    return [f"<urn:uuid:{name}>", kind, when, url, ip, content_type, rank, _base32_sha1(payload), len(payload), block, head, payload]
 
 
 def parse_arcs(files: DataFrame, rank_header: str | None = None, payloads: bool = True) -> DataFrame:
@@ -130,15 +134,20 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, rank_header: str
 
     Of the responses with equal payloads of at least ``least_revisit_bytes``, the one with the
     highest rank keeps its payload (ties: the greatest record id), the others revisit it.
+    Records are spread over files of about ARCHIVE_BYTES; only a larger record makes a larger file.
+
+    Repeated records each stay a record.  An empty payload is a payload like any other, a URL
+    of ``-`` is left out, and a folder without records gives WARC files without records.
     """
     files = archive_files(spark, arc_path)
-    known = parse_arcs(files, rank_header, payloads=False).where(
-        (F.col("warc_type") == "response") & (F.col("payload_bytes") >= least_revisit_bytes)).select("record_id", "rank", "payload_digest")
-    known = staged(known, "archive-digests")
+    every = staged(parse_arcs(files, rank_header, payloads=False).select(
+        "record_id", "warc_type", "rank", "payload_digest", "payload_bytes"), "archive-digests")
+    volumes = -(-(every.agg(F.sum("payload_bytes")).first()[0] or 0) // ARCHIVE_BYTES) or 1
+    known = every.where((F.col("warc_type") == "response") & (F.col("payload_bytes") >= least_revisit_bytes))
     kept = known.groupBy("payload_digest").agg(F.max(F.struct("rank", "record_id")).alias("kept"), F.count("*").alias("n")).where("n > 1")
     revisits = staged(known.join(kept, "payload_digest").where("record_id <> kept.record_id").select(
         "record_id", F.col("kept.record_id").alias("refers_to")), "archive-revisits")
-    rows = parse_arcs(files, rank_header).join(revisits, "record_id", "left")
+    rows = parse_arcs(files, rank_header).repartition(volumes, "record_id").join(revisits, "record_id", "left")
     again = F.col("refers_to").isNotNull()
     block_bytes = F.octet_length("head") + F.when(again, 0).otherwise(F.octet_length("payload"))
     line = lambda name, value: F.when(value.isNotNull() & ~value.isin("", "-"), F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))).otherwise("")

@@ -71,3 +71,22 @@ def test_entities_of_any_length_are_found():
         assert [s for s in find_spans(text, field) if not s[3]] == [(13, 13 + n, "secret", False)], n
     address = "a1b2c3d4" * 40 + "@example.org"
     assert find_spans(address, field) == [(0, len(address), "email", True)]
+
+
+def test_decoding_equals_trying_every_segmentation():
+    field, rng, tried = trained_field(), random.Random(77), 0
+
+    def best(scored, at):
+        """The highest total of segments that begin at ``at`` or later and don't overlap."""
+        return max([0.0, *(s + best(scored, j) for (i, j), s in scored.items() if i >= at)])
+
+    while tried < 60:
+        text = invented_example(rng)[0][:30]
+        bounds, segments = pii_segments.candidates(text)
+        if not 0 < len(segments) <= 60:
+            continue
+        scores = {(i, j): field.scores([pii_segments.segment_features(text, bounds[i], bounds[j])])[0] for i, j in segments}
+        found = sum(scores[bounds.index(a), bounds.index(b)][pii_segments.KINDS.index(k)] for a, b, k in field.decode(text))
+        worth = {s: float(v.max()) for s, v in scores.items() if v.max() > 0}
+        assert abs(found - best(worth, 0)) < 1e-9
+        tried += 1

@@ -2,11 +2,13 @@
 
 import math
 import os
+import random
 import struct
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -87,6 +89,30 @@ def test_token_files_hold_every_document_in_order(spark, scratch, tokenizer):
     assert token_store.read_tokens(spark, path + "-empty").count() == 0
 
 
+def test_token_files_can_be_read_in_part(spark, scratch, monkeypatch):
+    monkeypatch.setattr(token_store, "ROW_GROUP_BYTES", 100_000)
+    monkeypatch.setattr(token_store, "PAGE_BYTES", 10_000)
+    rng = random.Random(9)
+    rows = [(i % 2990, " ".join(str(rng.randrange(1000)) for _ in range(i % 400))) for i in range(3000)]  # ten ids occur twice
+    path = os.path.join(scratch, "tokens")
+    token_store.write_tokens(spark.createDataFrame(rows, "doc_id long, text string"), path, queries.vocabulary(), 2)
+    groups = []
+    for name in os.listdir(path):
+        if name.endswith(".parquet"):
+            about = pq.read_metadata(os.path.join(path, name))
+            groups += [about.row_group(g) for g in range(about.num_row_groups)]
+    assert len(groups) > 4
+    for g in groups:
+        columns = {g.column(c).path_in_schema.split(".")[0]: g.column(c) for c in range(g.num_columns)}
+        assert columns["tokens"].has_dictionary_page
+        assert all("DELTA_BINARY_PACKED" in columns[c].encodings and not columns[c].has_dictionary_page for c in ("doc_id", "part_start", "n_tokens"))
+        assert all(c.has_offset_index and c.has_column_index for c in columns.values())
+    ranges = sorted((g.column(0).statistics.min, g.column(0).statistics.max) for g in groups)
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))  # a range of ids lies in few row groups
+    some = token_store.read_tokens(spark, path).where("doc_id between 5 and 12").select("doc_id", "n_tokens").collect()
+    assert sorted(r.doc_id for r in some) == [5, 5, 6, 6, 7, 7, 8, 8, 9, 9, 10, 11, 12]
+
+
 def test_token_files_keep_the_mixed_order(spark, scratch, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "scratch_folder", lambda spark, purpose: os.path.join(scratch, purpose))
     docs = spark.createDataFrame([(i, f"text {i}", "en", "small" if i < 4 else "big") for i in range(400)],

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import os
+import random
 
 import pytest
 
@@ -51,6 +52,31 @@ def test_arcs_become_equal_warcs(spark, scratch):
     assert any(f.get("warc-target-uri") == "http://a.example/x y" and f["warc-type"] == "revisit" for f, _ in records)
 
 
+def test_archives_stay_small_and_odd_records_are_kept(spark, scratch, monkeypatch):
+    monkeypatch.setattr(arc_convert, "ARCHIVE_BYTES", 20_000)
+    top = 2 ** 63 - 1
+    bodies = [b"%d" % i * 500 for i in range(200)]
+    pages = [(b"http://a.example/", b"2001", _page(i, b)) for i, b in enumerate(bodies)]
+    again = (b"-", b"2001", _page(top, b""))
+    source = os.path.join(scratch, "arc")
+    for folder, records in ((source, [*pages, again, again]), (source + "-none", [])):
+        os.makedirs(folder)
+        with open(os.path.join(folder, "one.arc"), "wb") as f:
+            f.write(_arc(1, records) if records else b"")
+        arc_convert.convert(spark, folder, folder + "-warc", "X-Id")
+    read = arc_convert.read_warcs(spark, source + "-warc", "X-Id").where("warc_type <> 'warcinfo'").collect()
+    assert sorted(r.rank for r in read) == [*range(200), top, top]
+    assert sorted((r.warc_type, r.uri, r.refers_to_rank) for r in read if r.rank == top) == [("response", None, None), ("revisit", None, top)]
+    sizes = [len(gzip.open(os.path.join(source + "-warc", p)).read()) for p in os.listdir(source + "-warc") if p.endswith(".gz")]
+    assert len(sizes) > 8 and max(sizes) < 5 * 20_000  # with the records' headers
+    assert arc_convert.read_warcs(spark, source + "-none-warc").count() == 0
+
+
+def test_files_of_one_name_give_different_record_ids():
+    ids = {arc_convert._as_warc("one.arc", 90, ["http://a.example/", "-", "2001", "text/html"], _page(1, body), None)[0] for body in (b"x", b"y")}
+    assert len(ids) == 2
+
+
 def test_damaged_archives_are_refused():
     good = _arc(1, [(b"http://a.example/", b"2001", b"body")])
     assert len(list(arc_convert.arc_records(good))) == 2 and list(arc_convert.arc_records(b"")) == []
@@ -95,3 +121,39 @@ def test_many_pages_without_a_rule_do_not_hide_what_a_host_links_to(spark):
     got = {r.host: (r.verdict, r.distrust) for r in host_trust.judge_pages(df, RULES).collect()}
     assert got["big.org"] == got["mutual.org"] == ("block", pytest.approx(1))
     assert got["mostly.org"][0] == "allow" and 0 < got["mostly.org"][1] < 0.5
+
+
+def _plain_shares(pages, links, damping=0.8, iterations=12):
+    """Trust and distrust by sending rank over every link, host by host."""
+    hosts = {h for h, *_ in links} | {t for _, t, _ in links} | set(pages)
+    size = {h: pages.get(h, (0, 0, 0)) for h in hosts}
+    result = {}
+    for seed, reverse in ((1, False), (2, True)):
+        edges = [(t, s, n) if reverse else (s, t, n) for s, t, n in links]
+        total = {h: sum(n for s, _, n in edges if s == h) for h in hosts}
+        arrived = []
+        for start in (0, seed):
+            sent = {}
+            for _ in range(iterations):
+                into = {h: sum(x for (_, t), x in sent.items() if t == h) for h in hosts}
+                free = {h: 1 - (size[h][1] + size[h][2]) / size[h][0] if size[h][0] else 1 for h in hosts}
+                sent = {(s, t): n / total[s] * (size[s][start] + damping * free[s] * max(into[s] - sent.get((t, s), 0), 0)) for s, t, n in edges}
+            arrived.append({h: damping * sum(x for (_, t), x in sent.items() if t == h) for h in hosts})
+        every, seeds = arrived
+        for h in pages:
+            shares = [seeds[h] / every[h] if every[h] else 0, (seeds[h] + size[h][seed]) / (every[h] + size[h][0])]
+            result.setdefault(h, []).append(max(shares))
+    return result
+
+
+def test_trust_equals_sending_rank_link_by_link(spark):
+    rng = random.Random(4)
+    names = [f"h{i}" for i in range(12)]
+    pages = {}
+    for h in names[:10]:
+        allowed, blocked, other = (rng.choice([0, 0, 1, 4]) for _ in range(3))
+        pages[h] = (allowed + blocked + other + 1, allowed, blocked)
+    links = [(s, t, rng.randrange(1, 5)) for s in names for t in names if s != t and rng.random() < 0.25]
+    hosts = spark.createDataFrame([(h, *p) for h, p in pages.items()], "host string, pages long, allowed long, blocked long")
+    got = host_trust.propagate(hosts, spark.createDataFrame(links, "source string, target string, links long")).collect()
+    assert {r.host: [r.trust, r.distrust] for r in got} == {h: pytest.approx(v) for h, v in _plain_shares(pages, links).items()}
