@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwindow.operators.components import connected_components
-from shopwindow.operators.numbering import global_row_number
+from shopwindow.operators.sequences import running
 from shopwindow.session import staged
 from shopwindow.sources.tables import Tables
 
@@ -59,19 +61,24 @@ SELECT cust_id, group_id, COUNT(*) OVER (PARTITION BY group_id) AS group_size FR
 SCORES = 5
 
 
-def _score(rows: DataFrame, value: str, n: int) -> Column:
-    """1 + floor(5 b / n), where b of the n rows have a lower ``value``.
+def _with_scores(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """``rows`` with a column per measure: 1 + floor(5 b / n), where b of the n rows have a lower value.
 
     A row reaches score k + 1 when its value is above that of the row at place ceil(k n / 5),
-    so four values of the ordered column decide every score.
+    so four values decide every score.  They come from the number of rows per distinct value,
+    added up in order: the rows themselves are not sorted.
     """
+    n = rows.count()
+    values = {name: value.cast("decimal(28,2)") for name, value in measures.items()}
+    each = F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in values.items()]))
+    counts = rows.select(each).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("rows"))
+    upto = running(counts, "measure", ["value"], totals={"upto": "rows"})
     places = [-(-k * n // SCORES) for k in range(1, SCORES)]
-    placed = global_row_number(rows.select(value), [F.col(value)], "place").where(F.col("place").isin(places))
-    limits = {r.place: r[value] for r in placed.collect()}
-    score = F.lit(1)
-    for place in places if n else ():
-        score = score + (F.col(value) > F.lit(limits[place])).cast("int")
-    return score
+    # one row per measure
+    limits = {name: found for name, *found in upto.groupBy("measure").agg(
+        *[F.min(F.when(F.col("upto") >= place, F.col("value"))) for place in places]).collect()}
+    return rows.select("*", *[sum((F.when(value > F.lit(limit), 1).otherwise(0) for limit in limits.get(name, ())), F.lit(1)).alias(name)
+                              for name, value in values.items()])
 
 
 def customer_value_scores(spark: SparkSession, source) -> DataFrame:
@@ -86,10 +93,8 @@ def customer_value_scores(spark: SparkSession, source) -> DataFrame:
     customers = staged(per_day.groupBy("cust_id").agg(
         F.max("time_id").alias("last_purchase"), F.count("time_id").alias("purchase_days"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount")), "buying-customers")
-    n = customers.count()
-    return customers.select(
-        "*", _score(customers, "last_purchase", n).alias("recency_score"),
-        _score(customers, "purchase_days", n).alias("frequency_score"), _score(customers, "amount", n).alias("amount_score"))
+    return _with_scores(customers, {"recency_score": F.unix_date("last_purchase"), "frequency_score": F.col("purchase_days"),
+                                    "amount_score": F.col("amount")})
 
 
 CUSTOMER_VALUE_SCORES_SQL = """

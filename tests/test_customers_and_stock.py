@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +105,14 @@ def test_films_are_similar_by_shared_customers(spark):
         (1, 2, 2, round(2 / 3, 6), 1), (2, 1, 2, round(2 / 3, 6), 1), (3, 1, 1, round(1 / 3, 6), 1)}
 
 
+@pytest.mark.parametrize("block", [1, 4, 500])
+def test_film_pairs_do_not_depend_on_the_blocks(spark, block):
+    rented = {(1, f) for f in range(30)} | {(2, f) for f in range(0, 30, 3)} | {(3, 7), (None, 5), (None, 6)}
+    expected = Counter((a, b) for c in (1, 2, 3) for a in range(30) for b in range(a + 1, 30) if {(c, a), (c, b)} <= rented)
+    out = stock.film_pairs(spark.createDataFrame(sorted(rented, key=str), "customer_id long, film_id long"), block).collect()
+    assert Counter({(r.film_id, r.other_film_id): r.customers for r in out}) == expected and len(out) == len(expected)
+
+
 def test_every_payment_with_a_rental_is_reconciled(spark, sf01):
     t = Tables.of(spark, sf01)
     total = t.payment.where("rental_id is not null").agg(F.sum("amount")).first()[0]
