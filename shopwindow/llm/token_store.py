@@ -13,7 +13,6 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,8 @@ from shopwindow.llm.common import releasing
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 2000
-BATCH_ROWS = 1000  # documents encoded together, at most
-BATCH_BYTES = 8 << 20  # of their texts, unless one alone has more
+BATCH_ROWS = 10_000  # documents encoded together, at most
+BATCH_BYTES = 6 << 20  # of their texts, unless one alone has more
 CACHED_PIECES = 400_000
 CACHED_CHARS = 64
 # the characters with Unicode's White_Space property
@@ -39,6 +38,13 @@ _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _MARK = "\x01"  # between the pieces of a text
 # texts whose pieces are more than words after single spaces and line ends
 _UNUSUAL = f"[ \n][ \n]|[{_SPACE.replace(' ', '').replace(chr(10), '')}]"
+# Nor does it join a letter and the full stop or comma after it.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_STOP = f"([{_LETTERS}])([.,])"
+_WORD = f"^ ?[{_LETTERS}]+$"
+# the character that stands for each byte in the vocabulary of a byte-level tokenizer
+_SHOWN = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_BYTES = {b: 0x100 + n for n, b in enumerate(sorted({*range(0x100)} - {*_SHOWN}))}
 
 
 @lru_cache(maxsize=1)
@@ -54,44 +60,46 @@ def piecewise_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.LargeListA
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    model = tokenizer.model
     special = "|".join(re.escape(t) for t in [_MARK, *(t.content for t in tokenizer.get_added_tokens_decoder().values())])
-    known: dict[str, bytes] = {"": b""}
-
-    def ids(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    line_end = np.frombuffer(ids(["\n"])[0], "<u4")[0]
-
-    def word_ids(words: list[str]) -> list[bytes]:
-        """As ``ids``, but in one go: as lines of one text, whose line ends are tokens of their own."""
-        data = ids(["\n".join([*words, ""])])[0]
-        cuts = (4 * np.flatnonzero(np.frombuffer(data, "<u4") == line_end)).tolist()
-        return [data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], cuts)]
-
-    def lookup(pieces: list[str]) -> list[bytes]:
-        found = list(map(known.get, pieces))
-        missing = [n for n, f in enumerate(found) if f is None]
-        parts = []
-        for p in map(pieces.__getitem__, missing):
-            # a word and one punctuation mark after it are encoded apart
-            apart = not p[-1].isalnum() and p[p[0] == " ":-1].isalpha()
-            parts.append((p[:-1], p[-1]) if apart else (p, ""))
-        new = {p for pair in parts for p in pair} - known.keys()
-        blank, words = [p for p in new if p.isspace()], [p for p in new if not p.isspace()]
-        fresh = dict(zip(blank + words, ids(blank) + word_ids(words)))
-        room = CACHED_PIECES - len(known)
-        if room > 0:
-            known.update((p, f) for p, f in islice(fresh.items(), room) if len(p) <= CACHED_CHARS)
-        for n, (word, mark) in zip(missing, parts):
-            found[n] = (fresh.get(word) or known[word]) + (fresh.get(mark) or known[mark])
-        return found
+    known, known_ids = pa.array([""], pa.large_string()), pa.array([[]], pa.large_list(pa.int32()))
+
+    def ids(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def word_ids(words: list[str]) -> list[list[int]]:
+        """As ``ids``, for single words: they need no cutting, so the model takes them directly."""
+        if tokenizer.normalizer is not None:
+            return ids(words)
+        as_bytes = "\n".join(words).encode().decode("latin-1").translate(_BYTES)
+        return [[t.id for t in model.tokenize(w)] for w in as_bytes.split(chr(_BYTES[10]))] if words else []
+
+    def lookup(pieces: pa.LargeStringArray) -> tuple[pa.Array, pa.LargeListArray]:
+        """Lists of ids, and the place of each piece's list among them."""
+        nonlocal known, known_ids
+        place = pc.fill_null(pc.index_in(pieces, value_set=known), -1).to_numpy().copy()
+        missing = np.flatnonzero(place < 0)
+        if not len(missing):
+            return pa.array(place), known_ids
+        is_word = pc.match_substring_regex(pieces.take(pa.array(missing)), _WORD).to_numpy(zero_copy_only=False)
+        words, others = pieces.take(pa.array(missing[is_word])), pieces.take(pa.array(missing[~is_word]))
+        place[np.concatenate([missing[is_word], missing[~is_word]])] = len(known) + np.arange(len(missing))
+        fresh = pa.concat_arrays([words, others])
+        fresh_ids = pa.array(word_ids(words.to_pylist()) + ids(others.to_pylist()), pa.large_list(pa.int32()))
+        every = pa.concat_arrays([known_ids, fresh_ids])
+        if len(known) < CACHED_PIECES:
+            short = pc.less_equal(pc.utf8_length(fresh), CACHED_CHARS)
+            room = CACHED_PIECES - len(known)
+            known = pa.concat_arrays([known, fresh.filter(short)[:room]])
+            known_ids = pa.concat_arrays([known_ids, fresh_ids.filter(short)[:room]])
+        return pa.array(place), every
 
     def encode(texts: pa.Array) -> pa.LargeListArray:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = pc.match_substring_regex(texts, special)
         if not pc.any(whole).as_py():
             return encode_pieces(texts)
-        alone = [np.frombuffer(ids([t.as_py()])[0], "<i4") for t in texts.filter(whole)]
+        alone = [np.array(ids([t.as_py()])[0], "<i4") for t in texts.filter(whole)]
         both = pa.concat_arrays([encode_pieces(texts.filter(pc.invert(whole))), pa.array(alone, pa.large_list(pa.int32()))])
         # each text's place among the cut ones, which come first, or among those encoded as a whole
         is_whole = whole.to_numpy(zero_copy_only=False)
@@ -104,15 +112,12 @@ def piecewise_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.LargeListA
         if pc.any(unusual).as_py():
             cut = [_MARK.join(_PIECES.findall(t)) for t in texts.filter(unusual).to_pylist()]
             marked = pc.replace_with_mask(marked, unusual, pa.array(cut, pa.large_string()))
-        pieces = pc.split_pattern(marked, _MARK)
+        pieces = pc.split_pattern(pc.replace_substring_regex(marked, _STOP, rf"\1{_MARK}\2"), _MARK)
         numbered = pieces.flatten().dictionary_encode()
-        found = lookup(numbered.dictionary.to_pylist())
-        ends = np.cumsum([0, *(len(f) // 4 for f in found)])
-        each = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(found), "<i4")))
-        tokens = each.take(numbered.indices)
-        upto = np.concatenate([[0], np.cumsum(np.diff(ends)[numbered.indices.to_numpy()])])
+        place, lists = lookup(numbered.dictionary)
+        tokens = lists.take(place.take(numbered.indices))
         cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False))])
-        return pa.LargeListArray.from_arrays(pa.array(upto[cuts], pa.int64()), tokens.flatten())
+        return pa.LargeListArray.from_arrays(pa.array(tokens.offsets.to_numpy()[cuts], pa.int64()), tokens.values)
 
     return encode
 

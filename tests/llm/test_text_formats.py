@@ -4,6 +4,7 @@ import math
 import os
 import random
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -62,6 +63,21 @@ def test_many_texts_with_special_tokens_keep_their_places(tokenizer, encode):
     assert encode(pa.array([], pa.string())).to_pylist() == []
 
 
+def test_remembered_words_take_little_memory():
+    token_store.piecewise_encoder.cache_clear()
+    encode = token_store.piecewise_encoder(queries.vocabulary())
+    words = ["".join(chr(97 + n // 26**k % 26) for k in range(4)) for n in range(40_000)]
+    encode(pa.array(["warm up"]))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encode(pa.array([" ".join(words)]))
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 80 * len(words)
+
+
 def test_batches_are_cut_by_rows_and_bytes(monkeypatch):
     monkeypatch.setattr(token_store, "BATCH_BYTES", 100)
     monkeypatch.setattr(token_store, "BATCH_ROWS", 4)
