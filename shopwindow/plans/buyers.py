@@ -111,17 +111,17 @@ def sales_hierarchy_totals(spark: SparkSession, source) -> DataFrame:
     """Quantity and amount at every combination of levels of the product, place and time hierarchies.
 
     Level 0 is everything together, 1 the first column of a hierarchy and 2 both.  The sale lines
-    are summed per product, customer and quarter before they meet any dimension, and then to the
-    finest level, whose few rows make the 27 combinations.
+    stream past the products and past a share of the customers, so a task holds only the sums of
+    the finest level, however many lines it reads; their few rows make the 27 combinations.
     """
     t = Tables.of(spark, source)
-    sums = lambda: (F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
-    lines = t.sales_fact.groupBy("prod_id", "cust_id", F.year("time_id").alias("year"), F.quarter("time_id").alias("quarter")).agg(
-        F.sum("quantity_sold").alias("quantity"), F.sum("amount_sold").alias("amount"))
+    lines = t.sales_fact.select("prod_id", "cust_id", F.year("time_id").alias("year"), F.quarter("time_id").alias("quarter"),
+                                "quantity_sold", "amount_sold")
     places = t.customers.select("cust_id", "country_id").join(t.dimension("countries"), "country_id").select("cust_id", *HIERARCHIES["place"])
     products = t.dimension("products").select("prod_id", *HIERARCHIES["product"])
     columns = [c for pair in HIERARCHIES.values() for c in pair]
-    finest = lines.join(products, "prod_id").join(places, "cust_id").groupBy(*columns).agg(*sums())
+    finest = lines.join(products, "prod_id").join(places.hint("shuffle_hash"), "cust_id").groupBy(*columns).agg(
+        F.sum("quantity_sold").alias("quantity"), F.sum("amount_sold").alias("amount"))
     rollups = ", ".join(f"ROLLUP ({a}, {b})" for a, b in HIERARCHIES.values())
     levels = ", ".join(f"CAST(2 - grouping({a}) - grouping({b}) AS INT) AS {name}_level" for name, (a, b) in HIERARCHIES.items())
     return spark.sql(f"""SELECT {levels}, {", ".join(columns)}, SUM(quantity) AS quantity, CAST(coalesce(SUM(amount), 0) AS {DEC28}) AS amount

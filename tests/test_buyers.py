@@ -43,3 +43,9 @@ def test_ids_of_several_buckets_and_no_sales(spark):
     empty = {"sales_fact": frame(spark, "sales_fact", []), "products": frame(spark, "products", []), "customers": frame(spark, "customers", []),
              "countries": frame(spark, "countries", [])}
     assert [report(spark, empty).count() for report, _ in REPORTS.values()] == [0, 0, 0]
+
+
+def test_hierarchy_totals_never_group_by_customer(spark, sf01):
+    plan = buyers.sales_hierarchy_totals(spark, sf01)._jdf.queryExecution().sparkPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate(keys=" in line]
+    assert grouped and not any("cust_id" in line.split("functions=")[0] for line in grouped)
