@@ -194,3 +194,14 @@ def test_principals_that_look_like_numbers_stay_apart(spark, sf01, scratch):
     grants = spark.createDataFrame([("007", 1), ("7", 2), ("2020-01-01", 2)], "principal string, customer_id long")
     out = changes.extract_entitled_rows(spark, sf01, grants, TableStore(spark, scratch))
     assert {tuple(r) for r in out.select("principal", "customer_id").distinct().collect()} == {("007", 1), ("7", 2), ("2020-01-01", 2)}
+
+
+def test_partitioned_tables_are_written_without_a_sort(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(0, 4000, 1, 2).selectExpr("id", "id % 40 AS part")
+    store.overwrite("t", rows, partition_by=["part"])
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    written = [p for p in plans if str(tmp_path) in p and "InsertIntoHadoopFsRelationCommand" in p]
+    assert written and not any("Sort" in p for p in written)
+    assert sorted(map(tuple, store.read("t").collect())) == [(n, n % 40) for n in range(4000)]
